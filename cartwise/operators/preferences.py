@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import SHOPPER, lit_date
 
 
+# Quantities and money are summed as decimals, so totals do not depend on the
+# order in which partial sums meet.
+EXACT = "decimal(38,6)"
+
+
 def card_day_visits(reminder_lines: DataFrame) -> DataFrame:
-    """One visit per card, subcat, item and day across channels, qty and spend summed."""
+    """One visit per card, subcat, item and day across channels, qty and spend summed exactly."""
     return reminder_lines.groupBy("member", "card", "subcat", "item", "sale_date").agg(
-        F.sum("qty").alias("qty"), F.sum("amount").alias("spend")
+        F.sum(F.col("qty").cast(EXACT)).alias("qty"), F.sum(F.col("amount").cast(EXACT)).alias("spend")
     )
 
 
@@ -44,14 +49,18 @@ def purchase_totals(attributed: DataFrame, split_date: dt.date) -> DataFrame:
     before = F.col("sale_date") < lit_date(split_date)
     return attributed.groupBy(*SHOPPER, "subcat", "item").agg(
         F.count_if(before).alias("before_visits"),
-        F.coalesce(F.sum(F.when(before, F.col("qty"))), F.lit(0.0)).alias("before_qty"),
-        F.coalesce(F.sum(F.when(before, F.col("spend"))), F.lit(0.0)).alias("before_spend"),
+        _total(before, "qty").alias("before_qty"),
+        _total(before, "spend").alias("before_spend"),
         F.count_if(~before).alias("after_visits"),
-        F.coalesce(F.sum(F.when(~before, F.col("qty"))), F.lit(0.0)).alias("after_qty"),
-        F.coalesce(F.sum(F.when(~before, F.col("spend"))), F.lit(0.0)).alias("after_spend"),
+        _total(~before, "qty").alias("after_qty"),
+        _total(~before, "spend").alias("after_spend"),
     )
 
 
+def _total(pred, column: str):
+    return F.coalesce(F.sum(F.when(pred, F.col(column).cast(EXACT))).cast("double"), F.lit(0.0))
+
+
 def _side(prefix: str):
     visits = F.col(f"{prefix}_visits")
     entry = F.struct(

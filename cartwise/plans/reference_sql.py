@@ -334,12 +334,13 @@ FROM (SELECT subcat, item, sum(lines) AS lines FROM club_item_popularity GROUP B
 TOTALS = """
 SELECT v.member, d.card, d.created, v.subcat, v.item,
        count(*) FILTER (WHERE v.sale_date < DATE '2025-07-02') AS before_visits,
-       coalesce(sum(v.qty) FILTER (WHERE v.sale_date < DATE '2025-07-02'), 0.0) AS before_qty,
-       coalesce(sum(v.spend) FILTER (WHERE v.sale_date < DATE '2025-07-02'), 0.0) AS before_spend,
+       coalesce(CAST(sum(v.qty) FILTER (WHERE v.sale_date < DATE '2025-07-02') AS DOUBLE), 0.0) AS before_qty,
+       coalesce(CAST(sum(v.spend) FILTER (WHERE v.sale_date < DATE '2025-07-02') AS DOUBLE), 0.0) AS before_spend,
        count(*) FILTER (WHERE v.sale_date >= DATE '2025-07-02') AS after_visits,
-       coalesce(sum(v.qty) FILTER (WHERE v.sale_date >= DATE '2025-07-02'), 0.0) AS after_qty,
-       coalesce(sum(v.spend) FILTER (WHERE v.sale_date >= DATE '2025-07-02'), 0.0) AS after_spend
-FROM (SELECT member, card, subcat, item, sale_date, sum(qty) AS qty, sum(amount) AS spend
+       coalesce(CAST(sum(v.qty) FILTER (WHERE v.sale_date >= DATE '2025-07-02') AS DOUBLE), 0.0) AS after_qty,
+       coalesce(CAST(sum(v.spend) FILTER (WHERE v.sale_date >= DATE '2025-07-02') AS DOUBLE), 0.0) AS after_spend
+FROM (SELECT member, card, subcat, item, sale_date, sum(CAST(qty AS DECIMAL(38, 6))) AS qty,
+             sum(CAST(amount AS DECIMAL(38, 6))) AS spend
       FROM reminder_sales GROUP BY member, card, subcat, item, sale_date) v
 JOIN {directory} d ON {on}
 WHERE v.sale_date >= d.created
