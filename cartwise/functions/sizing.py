@@ -11,15 +11,23 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int | None) -> DataFrame:
     """Hint a broadcast when the side is proven small; otherwise leave the join to the planner.
 
     Beyond the limit the join stays a shuffle join, where adaptive execution
-    splits skewed partitions.
+    splits skewed partitions.  ``limit=None`` means the caller has already
+    decided (and hinted) the side, so it passes unchanged.
     """
+    if limit is None:
+        return df
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Hint a broadcast on a side whose size was checked earlier."""
+    return F.broadcast(df) if small else df
+
+
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose size is bounded by construction (a literal list, one row)."""
     return F.broadcast(df)

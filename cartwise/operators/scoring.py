@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.columns import SHOPPER, shopper_match
+from cartwise.functions.columns import SHOPPER
 from cartwise.functions.sizing import bounded_broadcast, broadcast_if_small
 
 
@@ -30,11 +30,20 @@ def expand_candidates(hist: DataFrame, edges: DataFrame, limit: int) -> DataFram
 
 
 def best_by_target(cands: DataFrame, value: str = "v", with_anchor: bool = True) -> DataFrame:
-    """max(value) per shopper and target; the anchor reaching it, ties to the smallest code."""
-    aggs = [F.max(value).alias("score")]
-    if with_anchor:
-        aggs.append(F.min_by("anchor", F.struct((-F.col(value)).alias("k"), F.col("anchor"))).alias("anchor"))
-    return cands.groupBy(*SHOPPER, "target").agg(*aggs)
+    """max(value) per shopper and target; the anchor reaching it, ties to the smallest code.
+
+    Without the anchor this is a hash aggregate.  With it, the first row of
+    each (shopper, target) ordered by value descending then anchor is kept;
+    the candidates are already partitioned by membership, so the window only
+    sorts within partitions and does not shuffle.
+    """
+    if not with_anchor:
+        return cands.groupBy(*SHOPPER, "target").agg(F.max(value).alias("score"))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*SHOPPER, "target").orderBy(F.col(value).desc(), F.col("anchor").asc())
+    first = cands.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return first.select(*SHOPPER, "target", F.col(value).alias("score"), "anchor")
 
 
 def weighted_mean_by_target(cands: DataFrame, denominators: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwise.config import RunConfig
 from cartwise.functions.columns import SHOPPER, code_prefix
+from cartwise.functions.sizing import broadcast_if, row_count_at_most
 from cartwise.operators import affinity as aff
 from cartwise.operators import assortment as asm
 from cartwise.operators import feeds
@@ -25,6 +26,7 @@ from cartwise.operators import scoring as sc
 from cartwise.operators import seasonality as season
 from cartwise.operators import shoppers as shop
 from cartwise.operators import similarity as sim
+from cartwise.sources.files import materialize
 from cartwise.sources.tables import Tables
 
 
@@ -139,11 +141,15 @@ class ScoringRun:
 
     # Affinity ------------------------------------------------------------
 
+    # Affinities and deciles are each read several times (the decile histogram
+    # and its join, the scoring fan-out and purchase removal), so they are
+    # written once to the checkpoint folder and read from there.
+
     def _affinity(self, visits, key):
-        return aff.decayed_affinity(visits, key, self.cfg.as_of, self.cfg.tau_days)
+        return materialize(aff.decayed_affinity(visits, key, self.cfg.as_of, self.cfg.tau_days))
 
     def _deciles(self, affinity, key):
-        return aff.quantile_normalise(affinity, key, self.cfg.n_quantiles)
+        return materialize(aff.quantile_normalise(affinity, key, self.cfg.n_quantiles))
 
     @cached_property
     def member_subcat_affinity(self) -> DataFrame:
@@ -192,8 +198,26 @@ class ScoringRun:
     @cached_property
     def similarity_slice(self) -> DataFrame:
         c = self.cfg
-        return sim.similarity_slice(self.t.subcat_similarity, c.similarity_ds, c.similarity_member_type,
-                                    c.similarity_weights, c.similarity_region)
+        edges = sim.similarity_slice(self.t.subcat_similarity, c.similarity_ds, c.similarity_member_type,
+                                     c.similarity_weights, c.similarity_region, check_empty=False)
+        # One small job both fails an empty slice and bounds the edge tables for broadcasting.
+        n = edges.limit(c.broadcast_row_limit + 1).count()
+        if n == 0:
+            raise sim.EmptySliceError(f"similarity slice {c.similarity_ds} {c.similarity_region}/"
+                                      f"{c.similarity_member_type}/{c.similarity_weights} is empty")
+        self._slice_small = n <= c.broadcast_row_limit
+        return edges
+
+    @cached_property
+    def scoring_edges(self) -> DataFrame:
+        """Rule-filtered edges, hinted for broadcast when the slice is proven small."""
+        edges = self.rule_filtered_edges
+        return broadcast_if(edges, self._slice_small)
+
+    @cached_property
+    def item_scoring_edges(self) -> DataFrame:
+        edges = self.anchor_seasonality_edges
+        return broadcast_if(edges, row_count_at_most(edges, self.cfg.broadcast_row_limit))
 
     @cached_property
     def target_vocabulary(self) -> DataFrame:
@@ -246,13 +270,13 @@ class ScoringRun:
     # Subcategory scoring -------------------------------------------------
 
     def _subcat_scores(self, deciles, threshold, **kw) -> DataFrame:
-        return sc.subcat_scores(deciles, self.rule_filtered_edges, self.target_seasonality_factor, threshold,
-                                self.cfg.broadcast_row_limit, **kw)
+        return sc.subcat_scores(deciles, self.scoring_edges, self.target_seasonality_factor, threshold,
+                                None, **kw)
 
     @cached_property
     def expand_candidates(self) -> DataFrame:
         hist = sc.history(self.member_subcat_deciles, "subcat")
-        cands = sc.expand_candidates(hist, self.rule_filtered_edges, self.cfg.broadcast_row_limit)
+        cands = sc.expand_candidates(hist, self.scoring_edges, None)
         return cands.select(*SHOPPER, "anchor", "target", "v")
 
     @cached_property
@@ -339,13 +363,13 @@ class ScoringRun:
 
     @cached_property
     def adjusted_subcat_member_scores(self) -> DataFrame:
-        return sc.scale_scores(self.scope_scores, self.cfg.score_ceiling)
+        return sc.scale_scores(materialize(self.scope_scores), self.cfg.score_ceiling)
 
     @cached_property
     def adjusted_subcat_cardholder_scores(self) -> DataFrame:
         boosted = sc.boost_reminders(self.subcat_cardholder_scores, prefs.lapsed_codes(self.card_purchase_totals),
                                      self.cfg.reminder_bonus)
-        return sc.scale_scores(sc.scope_scores(boosted, self.scope), self.cfg.score_ceiling)
+        return sc.scale_scores(materialize(sc.scope_scores(boosted, self.scope)), self.cfg.score_ceiling)
 
     @cached_property
     def active_member_scores(self) -> DataFrame:
@@ -424,8 +448,7 @@ class ScoringRun:
 
     def _item_scores(self, affinity, deciles) -> DataFrame:
         breadth = sc.category_breadth(affinity, self.item_taxonomy)
-        return sc.item_scores(deciles, self.anchor_seasonality_edges, self.item_taxonomy, breadth, deciles,
-                              self.cfg.broadcast_row_limit)
+        return sc.item_scores(deciles, self.item_scoring_edges, self.item_taxonomy, breadth, deciles, None)
 
     @cached_property
     def item_member_scores(self) -> DataFrame:

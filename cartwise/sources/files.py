@@ -36,6 +36,17 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a result is read twice (a global maximum and the rows it
+    scales), so the work before it runs once, and a lost executor costs a
+    re-read rather than a recomputation of the whole lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str, fresh: bool = False) -> str:
     """A folder for one job's outputs over one data folder; stable across reruns unless ``fresh``."""
     tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:12]

@@ -63,9 +63,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir`` with its declared schema."""
-    schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(data_dir, name))
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 class Tables:
