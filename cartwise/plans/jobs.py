@@ -306,3 +306,30 @@ def trace_member_scoring(spark: SparkSession, data_dir: str, member: int = SPOT_
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*cols)
+
+
+# Pipelines ------------------------------------------------------------------
+
+def _pipeline(name: str):
+    def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+        from cartwise.plans import pipelines
+
+        run = pipelines.FeedRun(spark, data_dir)
+        return getattr(pipelines, name)(run, out_dir or files.job_dir(spark, name, data_dir))
+
+    job.__name__ = name
+    job.__doc__ = f"Run the ``{name}`` pipeline over ``data_dir`` and return its published documents."
+    return job
+
+
+recommend_subcat_members = _pipeline("recommend_subcat_members")
+recommend_subcat_cardholders = _pipeline("recommend_subcat_cardholders")
+recommend_item_members = _pipeline("recommend_item_members")
+recommend_item_cardholders = _pipeline("recommend_item_cardholders")
+
+
+def item_cardholder_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked top-30 item recommendations per card, through the top-100 shortlist."""
+    from cartwise.plans.pipelines import FeedRun
+
+    return FeedRun(spark, data_dir).item_cardholder_feed_rows
