@@ -34,28 +34,56 @@ def decayed_affinity(visits: DataFrame, key: str, as_of: dt.date, tau_days: floa
 
 
 def quantile_normalise(affinity: DataFrame, key: str, n: int = 10, value: str = "affinity",
-                       out: str = "decile", shopper=SHOPPER) -> DataFrame:
+                       out: str = "decile", shopper=SHOPPER, materialize=None) -> DataFrame:
     """Map each shopper's value to the bucket of its key's distribution across shoppers.
 
     With m rows for the key and r rows strictly below the value, the result is
     0.1 when m = 1, else max(1, ceil(n r / (m - 1))) / n.  Equal values share
     the lowest bucket.
 
-    Rows are first counted per (key, value), so a key bought by most shoppers
-    reaches the running-count window as its distinct values only, and the
-    counts are joined back on (key, value), which spreads well across tasks.
+    No key is ever ranked in one task.  Rows are counted per (key, value);
+    the counts are range-partitioned on (key, value), so a key held by most
+    shoppers spans many partitions; each partition ranks its own slice, and
+    a small table of per-partition counts gives every slice its offset
+    within the key.  ``materialize`` (a function that writes a DataFrame and
+    returns the written copy) pins the range partition of each value, which
+    is read twice; without it the ranks come from one window per key.
     """
     units = F.round(F.col(value) * F.lit(1e12)).cast("bigint")
     scored = affinity.withColumn("_u", units)
     hist = scored.groupBy(key, "_u").agg(F.count(F.lit(1)).alias("_c"))
-    w_before = Window.partitionBy(key).orderBy("_u").rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(key)
-    ranks = hist.select(
-        key, "_u",
-        F.coalesce(F.sum("_c").over(w_before), F.lit(0)).alias("_r"),
-        F.sum("_c").over(w_all).alias("_m"),
-    )
+    if materialize is None:
+        ranks = _ranks_by_key(hist, key)
+    else:
+        ranks = _ranks_by_range(materialize(hist.repartitionByRange(key, "_u").withColumn(
+            "_p", F.spark_partition_id())), key)
     r, m = F.col("_r"), F.col("_m")
     bucket = F.greatest(F.lit(1), F.floor((r * n + m - 2) / (m - 1)).cast("bigint"))
     decile = F.when(m == 1, F.lit(1.0 / n)).otherwise(bucket.cast("double") / F.lit(float(n)))
     return scored.join(ranks, [key, "_u"], "inner").select(*shopper, key, decile.alias(out))
+
+
+def _ranks_by_key(hist: DataFrame, key: str) -> DataFrame:
+    before = Window.partitionBy(key).orderBy("_u").rowsBetween(Window.unboundedPreceding, -1)
+    return hist.select(
+        key, "_u",
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_r"),
+        F.sum("_c").over(Window.partitionBy(key)).alias("_m"),
+    )
+
+
+def _ranks_by_range(ranged: DataFrame, key: str) -> DataFrame:
+    """Ranks from range partitions: local running counts plus each slice's offset in its key."""
+    local = Window.partitionBy("_p", key).orderBy("_u").rowsBetween(Window.unboundedPreceding, -1)
+    sliced = ranged.select(key, "_u", "_p", F.coalesce(F.sum("_c").over(local), F.lit(0)).alias("_lr"))
+    # One row per (partition, key): at most partitions + keys rows.
+    slices = ranged.groupBy("_p", key).agg(F.sum("_c").alias("_pc"))
+    prior = Window.partitionBy(key).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        "_p", key,
+        F.coalesce(F.sum("_pc").over(prior), F.lit(0)).alias("_off"),
+        F.sum("_pc").over(Window.partitionBy(key)).alias("_m"),
+    )
+    return sliced.join(offsets, ["_p", key], "inner").select(
+        key, "_u", (F.col("_off") + F.col("_lr")).alias("_r"), "_m"
+    )

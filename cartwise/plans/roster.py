@@ -40,7 +40,7 @@ def roster_subcat_scores(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
     """Scaled subcategory scores of the roster's primary cards."""
     cfg = run.cfg
     deciles = materialize(aff.quantile_normalise(roster_subcat_affinity(run, roster_cards), "subcat",
-                                                 cfg.n_quantiles))
+                                                 cfg.n_quantiles, materialize=materialize))
     scores = sc.subcat_scores(deciles, run.scoring_edges, run.target_seasonality_factor,
                               cfg.member_threshold, None)
     attributed = prefs.attribute_visits_by_roster(run.reminder_visits, roster_cards)
@@ -54,7 +54,7 @@ def roster_subcat_scores(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
 def roster_item_scores(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
     """Item scores of the roster's primary cards, purchases removed."""
     affinity = roster_item_affinity(run, roster_cards)
-    deciles = materialize(aff.quantile_normalise(affinity, "item", run.cfg.n_quantiles))
+    deciles = materialize(aff.quantile_normalise(affinity, "item", run.cfg.n_quantiles, materialize=materialize))
     breadth = sc.category_breadth(affinity, run.item_taxonomy)
     return sc.item_scores(deciles, run.item_scoring_edges, run.item_taxonomy, breadth, deciles, None)
 

@@ -149,7 +149,7 @@ class ScoringRun:
         return materialize(aff.decayed_affinity(visits, key, self.cfg.as_of, self.cfg.tau_days))
 
     def _deciles(self, affinity, key):
-        return materialize(aff.quantile_normalise(affinity, key, self.cfg.n_quantiles))
+        return materialize(aff.quantile_normalise(affinity, key, self.cfg.n_quantiles, materialize=materialize))
 
     @cached_property
     def member_subcat_affinity(self) -> DataFrame:

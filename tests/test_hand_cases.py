@@ -16,6 +16,7 @@ from cartwise.operators import scoring as sc
 from cartwise.operators import seasonality as season
 from cartwise.operators import shoppers as shop
 from cartwise.operators import similarity as sim
+from cartwise.sources.files import materialize
 
 CFG = RunConfig()
 AS_OF = CFG.as_of
@@ -48,13 +49,24 @@ def test_shopper_key_roundtrip_with_null_date(spark):
     ([7], [0.1]),
     ([3, 3, 3], [0.1, 0.1, 0.1]),
 ])
-def test_deciles(spark, values, expected):
+@pytest.mark.parametrize("ranged", [False, True])
+def test_deciles(spark, values, expected, ranged):
     df = spark.createDataFrame([(i, 1, None, "0101", float(v)) for i, v in enumerate(values)],
                                f"{U}, subcat string, affinity double")
-    got = [r["decile"] for r in aff.quantile_normalise(df, "subcat").orderBy("member").collect()]
+    pin = materialize if ranged else None
+    got = [r["decile"] for r in aff.quantile_normalise(df, "subcat", materialize=pin).orderBy("member").collect()]
     assert got == pytest.approx(expected)
 
 
+def test_ranged_deciles_split_a_hot_key_across_partitions(spark):
+    hot = [(i, 1, None, "0101", float(i % 997)) for i in range(20000)]
+    cold = [(i, 1, None, f"02{i % 50:02d}", float(i % 7)) for i in range(3000)]
+    df = spark.createDataFrame(hot + cold, f"{U}, subcat string, affinity double").repartition(5)
+    by_key = aff.quantile_normalise(df, "subcat")
+    by_range = aff.quantile_normalise(df, "subcat", materialize=materialize)
+    assert sorted(by_key.collect()) == sorted(by_range.collect())
+
+
 def _directory(spark):
     return spark.createDataFrame([(1, 10, D(2000, 1, 1), 5, 5, 5)],
                                  "member bigint, card int, created date, home_club int, assigned_club int, "
