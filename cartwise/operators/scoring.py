@@ -29,21 +29,48 @@ def expand_candidates(hist: DataFrame, edges: DataFrame, limit: int) -> DataFram
     )
 
 
+def with_bought_marks(cands: DataFrame, hist: DataFrame, value: str = "v") -> DataFrame:
+    """Candidates stacked with one marker row per code the shopper already bought.
+
+    Both inputs come from the same membership-partitioned history, so the
+    union keeps that partitioning and the per-target aggregate that follows
+    both scores and flags purchases without shuffling the fan-out.
+    """
+    marks = hist.select(
+        *SHOPPER, F.col("anchor").alias("target"), F.lit(None).cast("double").alias(value),
+        F.lit(None).cast(hist.schema["anchor"].dataType).alias("anchor"), F.lit(1).alias("_b"),
+    )
+    return cands.select(*SHOPPER, "target", value, "anchor", F.lit(0).alias("_b")).unionByName(marks)
+
+
 def best_by_target(cands: DataFrame, value: str = "v", with_anchor: bool = True) -> DataFrame:
-    """max(value) per shopper and target; the anchor reaching it, ties to the smallest code.
+    """max(value) per shopper and target, and whether the target was bought (``_bought``).
 
     Without the anchor this is a hash aggregate.  With it, the first row of
-    each (shopper, target) ordered by value descending then anchor is kept;
-    the candidates are already partitioned by membership, so the window only
-    sorts within partitions and does not shuffle.
+    each (shopper, target) ordered by value descending then anchor is kept,
+    ties going to the smallest code; the rows are already partitioned by
+    membership, so the window sorts within partitions and does not shuffle.
     """
+    if "_b" not in cands.columns:
+        cands = cands.withColumn("_b", F.lit(0))
     if not with_anchor:
-        return cands.groupBy(*SHOPPER, "target").agg(F.max(value).alias("score"))
+        return cands.groupBy(*SHOPPER, "target").agg(F.max(value).alias("score"), F.max("_b").alias("_bought"))
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*SHOPPER, "target").orderBy(F.col(value).desc(), F.col("anchor").asc())
-    first = cands.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return first.select(*SHOPPER, "target", F.col(value).alias("score"), "anchor")
+    group = Window.partitionBy(*SHOPPER, "target")
+    w = group.orderBy(F.col(value).desc_nulls_last(), F.col("anchor").asc_nulls_last())
+    first = cands.withColumn("_rn", F.row_number().over(w)).withColumn("_bought", F.max("_b").over(group))
+    return first.where(F.col("_rn") == 1).select(*SHOPPER, "target", F.col(value).alias("score"), "anchor",
+                                                 "_bought")
+
+
+def purchase_filter(scores: DataFrame, purchased: str) -> DataFrame:
+    """Drop bought targets (``exclude``), keep only them (``keep``), or neither."""
+    if purchased == "exclude":
+        scores = scores.where(F.col("_bought") == 0)
+    elif purchased == "keep":
+        scores = scores.where(F.col("_bought") == 1)
+    return scores.drop("_bought")
 
 
 def weighted_mean_by_target(cands: DataFrame, denominators: DataFrame) -> DataFrame:
@@ -206,16 +233,15 @@ def boost_by_category(scores: DataFrame, taxonomy: DataFrame, breadth: DataFrame
 
 
 def item_scores(deciles: DataFrame, weighted_edges: DataFrame, taxonomy: DataFrame, breadth: DataFrame,
-                affinity_keys: DataFrame, limit: int) -> DataFrame:
+                limit: int | None) -> DataFrame:
     """max(a * w) over best neighbours, boosted by category breadth, purchases removed."""
     hist = history(deciles, "item")
     e = broadcast_if_small(weighted_edges.select("anchor", "target", "w"), limit)
-    cands = hist.join(e, "anchor", "inner").select(*SHOPPER, "target", (F.col("a") * F.col("w")).alias("v"))
-    best = cands.groupBy(*SHOPPER, "target").agg(F.max("v").alias("score"))
-    boosted = boost_by_category(best, taxonomy, breadth)
-    return exclude_purchased(boosted, affinity_keys, "item").select(
-        *SHOPPER, F.col("target").alias("item"), "score"
-    )
+    cands = hist.join(e, "anchor", "inner").select(*SHOPPER, "anchor", "target",
+                                                   (F.col("a") * F.col("w")).alias("v"))
+    best = purchase_filter(best_by_target(with_bought_marks(cands, hist), "v", with_anchor=False), "exclude")
+    boosted = boost_by_category(best.where(F.col("score").isNotNull()), taxonomy, breadth)
+    return boosted.select(*SHOPPER, F.col("target").alias("item"), "score")
 
 
 def subcat_scores(deciles: DataFrame, edges: DataFrame, factors: DataFrame, threshold: float, limit: int,
@@ -229,23 +255,23 @@ def subcat_scores(deciles: DataFrame, edges: DataFrame, factors: DataFrame, thre
     ``idf_max`` max(a * idf * s).  Then the target's seasonality factor, purchase
     removal (or keeping, in reward mode), an optional target idf and the threshold.
     """
-    hist = history(deciles, "subcat")
-    if method in ("idf_mean", "idf_max"):
-        hist = with_idf_weight(hist, idf)
+    base = history(deciles, "subcat")
+    hist = with_idf_weight(base, idf) if method in ("idf_mean", "idf_max") else base
     cands = expand_candidates(hist, edges, limit)
-    if method == "weighted_max" or method == "idf_max":
-        scored = best_by_target(cands, "v", with_anchor)
-    elif method == "max":
-        scored = best_by_target(cands, "s", with_anchor)
+    if method in ("weighted_max", "idf_max", "max"):
+        value = "s" if method == "max" else "v"
+        marked = with_bought_marks(cands.select(*SHOPPER, "anchor", "target", F.col(value).alias("v")), base)
+        scored = purchase_filter(best_by_target(marked, "v", with_anchor), purchased)
+        scored = apply_target_factor(scored, factors)
     elif method in ("weighted_mean", "idf_mean"):
         scored = weighted_mean_by_target(cands, history_denominators(hist, slice_code_set))
+        scored = apply_target_factor(scored, factors)
+        if purchased == "exclude":
+            scored = exclude_purchased(scored, deciles, "subcat")
+        elif purchased == "keep":
+            scored = keep_purchased(scored, deciles, "subcat")
     else:
         raise ValueError(f"unknown scoring method {method}")
-    scored = apply_target_factor(scored, factors)
-    if purchased == "exclude":
-        scored = exclude_purchased(scored, deciles, "subcat")
-    elif purchased == "keep":
-        scored = keep_purchased(scored, deciles, "subcat")
     if target_idf is not None:
         scored = apply_target_idf(scored, target_idf)
     scored = threshold_scores(scored, threshold)

@@ -56,7 +56,7 @@ def roster_item_scores(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
     affinity = roster_item_affinity(run, roster_cards)
     deciles = materialize(aff.quantile_normalise(affinity, "item", run.cfg.n_quantiles, materialize=materialize))
     breadth = sc.category_breadth(affinity, run.item_taxonomy)
-    return sc.item_scores(deciles, run.item_scoring_edges, run.item_taxonomy, breadth, deciles, None)
+    return sc.item_scores(deciles, run.item_scoring_edges, run.item_taxonomy, breadth, None)
 
 
 def score_roster_subcat(run: ScoringRun, roster_cards: DataFrame, out_path: str) -> DataFrame:

@@ -448,7 +448,7 @@ class ScoringRun:
 
     def _item_scores(self, affinity, deciles) -> DataFrame:
         breadth = sc.category_breadth(affinity, self.item_taxonomy)
-        return sc.item_scores(deciles, self.item_scoring_edges, self.item_taxonomy, breadth, deciles, None)
+        return sc.item_scores(deciles, self.item_scoring_edges, self.item_taxonomy, breadth, None)
 
     @cached_property
     def item_member_scores(self) -> DataFrame:

@@ -175,7 +175,7 @@ def test_item_scores_with_neighbour_ties_seasonality_and_breadth(spark):
     taxonomy = spark.createDataFrame([(200, 7, 1), (300, 8, 1), (400, 7, 2), (100, 9, 9)],
                                      "item bigint, category int, subcategory int")
     breadth = spark.createDataFrame([(1, 10, D(2000, 1, 1), 7, 2)], f"{U}, category int, items bigint")
-    out = sc.item_scores(deciles, weighted, taxonomy, breadth, deciles, 1000)
+    out = sc.item_scores(deciles, weighted, taxonomy, breadth, 1000)
     assert dict(rows(out, "item", "score")) == {200: pytest.approx(2.4), 300: pytest.approx(0.8)}
 
 
