@@ -57,9 +57,10 @@ def best_by_target(cands: DataFrame, value: str = "v", with_anchor: bool = True)
         return cands.groupBy(*SHOPPER, "target").agg(F.max(value).alias("score"), F.max("_b").alias("_bought"))
     from pyspark.sql import Window
 
-    group = Window.partitionBy(*SHOPPER, "target")
-    w = group.orderBy(F.col(value).desc_nulls_last(), F.col("anchor").asc_nulls_last())
-    first = cands.withColumn("_rn", F.row_number().over(w)).withColumn("_bought", F.max("_b").over(group))
+    w = Window.partitionBy(*SHOPPER, "target").orderBy(F.col(value).desc_nulls_last(),
+                                                         F.col("anchor").asc_nulls_last())
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = cands.withColumn("_rn", F.row_number().over(w)).withColumn("_bought", F.max("_b").over(whole))
     return first.where(F.col("_rn") == 1).select(*SHOPPER, "target", F.col(value).alias("score"), "anchor",
                                                  "_bought")
 
