@@ -42,7 +42,7 @@ def roster_subcat_scores(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
     deciles = materialize(aff.quantile_normalise(roster_subcat_affinity(run, roster_cards), "subcat",
                                                  cfg.n_quantiles, materialize=materialize))
     scores = sc.subcat_scores(deciles, run.scoring_edges, run.target_seasonality_factor,
-                              cfg.member_threshold, None)
+                              cfg.member_threshold, None, with_anchor=False)
     attributed = prefs.attribute_visits_by_roster(run.reminder_visits, roster_cards)
     lapsed = prefs.lapsed_codes(prefs.purchase_totals(attributed, cfg.train_start))
     boosted = sc.boost_reminders(scores, lapsed, cfg.reminder_bonus)

@@ -352,9 +352,20 @@ class ScoringRun:
             F.col("target").alias("subcat")
         )
 
+    # The reminder bonus drops the winning anchor, so the adjusted scores are
+    # computed without it: a hash aggregate instead of a window sort.
+
+    @cached_property
+    def member_scores_for_adjustment(self) -> DataFrame:
+        return self._subcat_scores(self.member_subcat_deciles, self.cfg.member_threshold, with_anchor=False)
+
+    @cached_property
+    def cardholder_scores_for_adjustment(self) -> DataFrame:
+        return self._subcat_scores(self.cardholder_subcat_deciles, self.cfg.cardholder_threshold, with_anchor=False)
+
     @cached_property
     def boost_reminders(self) -> DataFrame:
-        return sc.boost_reminders(self.subcat_member_scores, prefs.lapsed_codes(self.purchase_totals),
+        return sc.boost_reminders(self.member_scores_for_adjustment, prefs.lapsed_codes(self.purchase_totals),
                                   self.cfg.reminder_bonus)
 
     @cached_property
@@ -367,8 +378,8 @@ class ScoringRun:
 
     @cached_property
     def adjusted_subcat_cardholder_scores(self) -> DataFrame:
-        boosted = sc.boost_reminders(self.subcat_cardholder_scores, prefs.lapsed_codes(self.card_purchase_totals),
-                                     self.cfg.reminder_bonus)
+        boosted = sc.boost_reminders(self.cardholder_scores_for_adjustment,
+                                     prefs.lapsed_codes(self.card_purchase_totals), self.cfg.reminder_bonus)
         return sc.scale_scores(materialize(sc.scope_scores(boosted, self.scope)), self.cfg.score_ceiling)
 
     @cached_property
