@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import SHOPPER, code_category, code_subcategory
+from cartwise.functions.sizing import broadcast_if_small
 from cartwise.operators.seasonality import WEEKDAYS, attach_weekday_profile
 
 FEED_COLUMNS = [*SHOPPER, "rank", "item", "description", "category", "subcategory", "shelf_number",
@@ -23,10 +24,15 @@ def shortlist(scores: DataFrame, k: int = 100) -> DataFrame:
     return scores.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
-def assign_club_item(scores: DataFrame, directory: DataFrame, best: DataFrame) -> DataFrame:
-    """The best available item at the shopper's home club for each scored code; no fallback club."""
+def assign_club_item(scores: DataFrame, directory: DataFrame, best: DataFrame,
+                     limit: int | None = 2_000_000) -> DataFrame:
+    """The best available item at the shopper's home club for each scored code; no fallback club.
+
+    The (club, subcat) table is broadcast when its size is proven small, so
+    the scores keep their membership partitioning into the feed windows.
+    """
     d = directory.where(F.col("home_club").isNotNull()).select(*SHOPPER, F.col("home_club").alias("club"))
-    b = best.select("club", "subcat", "item")
+    b = broadcast_if_small(best.select("club", "subcat", "item"), limit)
     return scores.join(d, list(SHOPPER), "inner").join(b, ["club", "subcat"], "inner").select(
         *SHOPPER, "subcat", "score", "club", "item"
     )
@@ -49,12 +55,19 @@ def split_codes(recs: DataFrame) -> DataFrame:
     )
 
 
-def attach_catalog(recs: DataFrame, catalog: DataFrame, codes_from_catalog: bool) -> DataFrame:
-    """Add description, shelf number and product id; items not in the catalog are dropped."""
-    cols = ["item", "description", "shelf_number", "product_id"]
-    if codes_from_catalog:
-        cols += ["category", "subcategory"]
-    return recs.join(catalog.select(*cols), "item", "inner")
+def known_items(recs: DataFrame, catalog: DataFrame, codes_from_catalog: bool, limit: int | None) -> DataFrame:
+    """Keep recommendations of catalog items, taking their codes from the catalog at item grain.
+
+    Only item keys (and codes) travel here, a side small enough to broadcast
+    once checked; the descriptions are attached after the top-N cut.
+    """
+    cols = ["item", "category", "subcategory"] if codes_from_catalog else ["item"]
+    return recs.join(broadcast_if_small(catalog.select(*cols).distinct(), limit), "item", "inner")
+
+
+def attach_details(ranked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add description, shelf number and product id to the ranked rows."""
+    return ranked.join(catalog.select("item", "description", "shelf_number", "product_id"), "item", "inner")
 
 
 def diversify(recs: DataFrame, cap: int, length: int, order) -> DataFrame:
@@ -66,16 +79,16 @@ def diversify(recs: DataFrame, cap: int, length: int, order) -> DataFrame:
 
 
 def feed_rows(recs: DataFrame, catalog: DataFrame, weekday: DataFrame, cap: int, length: int,
-              grain: str) -> DataFrame:
-    """Flat ranked feed rows: catalog attached, diversified, weekday shares added."""
+              grain: str, limit: int | None = 2_000_000) -> DataFrame:
+    """Flat ranked feed rows: catalog items only, diversified, details and weekday shares added."""
     if grain == "subcat":
-        with_codes = attach_catalog(split_codes(recs), catalog, codes_from_catalog=False)
+        with_codes = known_items(split_codes(recs), catalog, False, limit)
         order = [F.col("score").desc(), F.col("subcat").asc(), F.col("item").asc()]
     else:
-        with_codes = attach_catalog(recs, catalog, codes_from_catalog=True)
+        with_codes = known_items(recs, catalog, True, limit)
         order = [F.col("score").desc(), F.col("item").asc()]
     ranked = diversify(with_codes, cap, length, order)
-    return attach_weekday_profile(ranked, weekday).select(*FEED_COLUMNS)
+    return attach_weekday_profile(attach_details(ranked, catalog), weekday).select(*FEED_COLUMNS)
 
 
 def _rec_struct():
