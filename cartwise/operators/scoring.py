@@ -166,10 +166,6 @@ def top_candidates_per_anchor(cands: DataFrame, k: int = 1) -> DataFrame:
     return cands.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") <= k).drop("_rk")
 
 
-def rename_target(scores: DataFrame, key: str) -> DataFrame:
-    return scores.withColumnRenamed("target", key)
-
-
 # Adjustments after scoring -------------------------------------------------
 
 def boost_reminders(scores: DataFrame, lapsed: DataFrame, bonus: float = 0.2) -> DataFrame:

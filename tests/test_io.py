@@ -112,3 +112,17 @@ def test_config_windows():
     assert cfg.item_season_month == dt.date(2025, 7, 1) and cfg.target_month == 7
     leap = RunConfig(run_date=dt.date(2016, 2, 29))
     assert leap.train_start == dt.date(2015, 2, 28)
+
+
+def test_filter_volume_fails_when_nothing_survives_the_window(spark, small_dir):
+    from cartwise.operators import sales
+
+    store = read_table(spark, small_dir, "store_sales")
+    online = read_table(spark, small_dir, "online_sales")
+    taxonomy = sales.item_taxonomy(read_table(spark, small_dir, "item_master"), dt.date(2026, 6, 30))
+    ok = sales.filter_volume(store, online, taxonomy, dt.date(2025, 7, 2), dt.date(2026, 7, 1)).collect()
+    assert {r.channel for r in ok} == {"store", "online"}
+    assert all(r.read_rows >= r.cleaned >= r.reclassified >= r.in_window for r in ok)
+    empty = sales.filter_volume(store, online, taxonomy, dt.date(1990, 1, 1), dt.date(1990, 1, 2))
+    with pytest.raises(Exception, match="no sales line survives"):
+        empty.collect()
