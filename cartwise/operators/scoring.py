@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import SHOPPER
 from cartwise.functions.sizing import bounded_broadcast, broadcast_if_small
 
+# Weighted sums are taken as decimals, so they do not depend on summation order.
+EXACT = "decimal(38,18)"
+
 
 def history(deciles: DataFrame, key: str, weight: str = "decile") -> DataFrame:
     """A shopper's anchors with weight a, partitioned by membership."""
@@ -76,7 +79,7 @@ def purchase_filter(scores: DataFrame, purchased: str) -> DataFrame:
 
 def weighted_mean_by_target(cands: DataFrame, denominators: DataFrame) -> DataFrame:
     """sum(a * s) per shopper and target over the shopper's denominator."""
-    num = cands.groupBy(*SHOPPER, "target").agg(F.sum("v").alias("_num"))
+    num = cands.groupBy(*SHOPPER, "target").agg(F.sum(F.col("v").cast(EXACT)).cast("double").alias("_num"))
     d = denominators.withColumnRenamed("member", "_m").withColumnRenamed("card", "_c").withColumnRenamed(
         "created", "_cr"
     )
@@ -89,7 +92,8 @@ def weighted_mean_by_target(cands: DataFrame, denominators: DataFrame) -> DataFr
 def history_denominators(hist: DataFrame, codes: DataFrame) -> DataFrame:
     """Sum of a over the shopper's keys that appear anywhere in the similarity slice."""
     c = bounded_broadcast(codes.select(F.col("code").alias("anchor")).distinct())
-    return hist.join(c, "anchor", "left_semi").groupBy(*SHOPPER).agg(F.sum("a").alias("_den"))
+    return hist.join(c, "anchor", "left_semi").groupBy(*SHOPPER).agg(
+        F.sum(F.col("a").cast(EXACT)).cast("double").alias("_den"))
 
 
 def with_idf_weight(hist: DataFrame, idf: DataFrame) -> DataFrame:

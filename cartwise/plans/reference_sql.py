@@ -412,11 +412,11 @@ FROM affinity_deciles d LEFT JOIN subcat_idf i ON d.subcat = i.subcat
 
 WEIGHTED_MEAN = """
 SELECT n.member, n.card, n.created, n.target, n.num / h.den AS score FROM (
-  SELECT d.member, d.card, d.created, e.target, sum(d.decile * e.sim) AS num
+  SELECT d.member, d.card, d.created, e.target, CAST(sum(CAST(d.decile * e.sim AS DECIMAL(38, 18))) AS DOUBLE) AS num
   FROM {weights} d JOIN rule_filtered_edges e ON d.subcat = e.anchor
   GROUP BY d.member, d.card, d.created, e.target
 ) n JOIN (
-  SELECT member, card, created, sum(decile) AS den FROM {weights}
+  SELECT member, card, created, CAST(sum(CAST(decile AS DECIMAL(38, 18))) AS DOUBLE) AS den FROM {weights}
   WHERE subcat IN (SELECT anchor FROM similarity_slice UNION SELECT target FROM similarity_slice)
   GROUP BY member, card, created
 ) h ON n.member = h.member AND n.card = h.card AND n.created IS NOT DISTINCT FROM h.created
