@@ -61,6 +61,8 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(run, stage):
     plan = getattr(run, stage)._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
+    windows = [line for line in plan.splitlines() if line.strip().lstrip("+- :").startswith("Window [")]
+    assert not [w for w in windows if "], [], [" in w], "unpartitioned window"
 
 
 def test_sales_scan_pushes_filters_and_prunes_columns(run):

@@ -15,12 +15,15 @@ from tests import compare
 PARTS = 3
 
 
-@pytest.fixture(scope="module")
-def split_dir(spark, small_dir):
-    """A copy of the small tables with each sales table split into several arriving files."""
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def split_dir(request, data_root):
+    """A copy of the tables with each sales table split into several arriving files."""
+    source = os.path.join(data_root, request.param)
+    if not os.path.isdir(source):
+        pytest.skip(f"no {request.param} tables")
     out = tempfile.mkdtemp(prefix="cartwise-stream-")
     for name in SCHEMAS:
-        src = table_path(small_dir, name)
+        src = table_path(source, name)
         dst = table_path(out, name)
         if name in ("store_sales", "online_sales"):
             table = pq.read_table(src)
