@@ -77,23 +77,32 @@ def purchase_filter(scores: DataFrame, purchased: str) -> DataFrame:
     return scores.drop("_bought")
 
 
-def weighted_mean_by_target(cands: DataFrame, denominators: DataFrame) -> DataFrame:
-    """sum(a * s) per shopper and target over the shopper's denominator."""
-    num = cands.groupBy(*SHOPPER, "target").agg(F.sum(F.col("v").cast(EXACT)).cast("double").alias("_num"))
-    d = denominators.withColumnRenamed("member", "_m").withColumnRenamed("card", "_c").withColumnRenamed(
-        "created", "_cr"
-    )
-    cond = (num["member"] == d["_m"]) & (num["card"] == d["_c"]) & num["created"].eqNullSafe(d["_cr"])
-    return num.join(d, cond, "inner").where(F.col("_den") != 0).select(
-        *SHOPPER, "target", (F.col("_num") / F.col("_den")).alias("score")
-    )
-
+def weighted_mean_by_target(cands: DataFrame, hist: DataFrame, base: DataFrame, codes: DataFrame) -> DataFrame:
+    """sum(a * s) per shopper and target over the shopper's denominator, with ``_bought``.
+
+    The denominator, the sum of a over the shopper's codes found anywhere in
+    the similarity slice, travels as one extra row per shopper (a null
+    target) through the same aggregate as the numerators and the bought
+    markers, so nothing leaves the membership partitioning.  A window over
+    the aggregated rows of each shopper (at most the vocabulary) spreads it.
+    """
+    from pyspark.sql import Window
 
-def history_denominators(hist: DataFrame, codes: DataFrame) -> DataFrame:
-    """Sum of a over the shopper's keys that appear anywhere in the similarity slice."""
     c = bounded_broadcast(codes.select(F.col("code").alias("anchor")).distinct())
-    return hist.join(c, "anchor", "left_semi").groupBy(*SHOPPER).agg(
-        F.sum(F.col("a").cast(EXACT)).cast("double").alias("_den"))
+    key_type = hist.schema["anchor"].dataType
+    num = cands.select(*SHOPPER, "target", F.col("v").cast(EXACT).alias("_v"), F.lit(0).alias("_b"))
+    marks = base.select(*SHOPPER, F.col("anchor").alias("target"), F.lit(None).cast(EXACT).alias("_v"),
+                        F.lit(1).alias("_b"))
+    dens = hist.join(c, "anchor", "left_semi").select(
+        *SHOPPER, F.lit(None).cast(key_type).alias("target"), F.col("a").cast(EXACT).alias("_v"),
+        F.lit(0).alias("_b"))
+    sums = num.unionByName(marks).unionByName(dens).groupBy(*SHOPPER, "target").agg(
+        F.sum("_v").alias("_s"), F.max("_b").alias("_bought"))
+    den = F.max(F.when(F.col("target").isNull(), F.col("_s"))).over(Window.partitionBy(*SHOPPER))
+    spread = sums.withColumn("_den", den.cast("double"))
+    return spread.where(F.col("target").isNotNull() & F.col("_s").isNotNull() & (F.col("_den") != 0)).select(
+        *SHOPPER, "target", (F.col("_s").cast("double") / F.col("_den")).alias("score"), "_bought"
+    )
 
 
 def with_idf_weight(hist: DataFrame, idf: DataFrame) -> DataFrame:
@@ -265,12 +274,8 @@ def subcat_scores(deciles: DataFrame, edges: DataFrame, factors: DataFrame, thre
         scored = purchase_filter(best_by_target(marked, "v", with_anchor), purchased)
         scored = apply_target_factor(scored, factors)
     elif method in ("weighted_mean", "idf_mean"):
-        scored = weighted_mean_by_target(cands, history_denominators(hist, slice_code_set))
+        scored = purchase_filter(weighted_mean_by_target(cands, hist, base, slice_code_set), purchased)
         scored = apply_target_factor(scored, factors)
-        if purchased == "exclude":
-            scored = exclude_purchased(scored, deciles, "subcat")
-        elif purchased == "keep":
-            scored = keep_purchased(scored, deciles, "subcat")
     else:
         raise ValueError(f"unknown scoring method {method}")
     if target_idf is not None:
