@@ -61,8 +61,14 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(run, stage):
     plan = getattr(run, stage)._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
-    windows = [line for line in plan.splitlines() if line.strip().lstrip("+- :").startswith("Window [")]
+    lines = plan.splitlines()
+    windows = [line for line in lines if line.strip().lstrip("+- :").startswith("Window [")]
     assert not [w for w in windows if "], [], [" in w], "unpartitioned window"
+    # A global value (the score ceiling, a count) may gather into one task only as one partial row per task.
+    gathers = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    for i in gathers:
+        below = lines[i + 1].strip().lstrip("+- :")
+        assert below.startswith("HashAggregate(keys=[]") and "partial_" in below, below
 
 
 def test_sales_scan_pushes_filters_and_prunes_columns(run):
