@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows a code-keyed side table (seasonality factors, idf, a campaign scope)
+# may hold and still be broadcast; the same default as RunConfig.broadcast_row_limit.
+SIDE_TABLE_ROW_LIMIT = 2_000_000
+
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
@@ -26,8 +30,3 @@ def broadcast_if_small(df: DataFrame, limit: int | None) -> DataFrame:
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     """Hint a broadcast on a side whose size was checked earlier."""
     return F.broadcast(df) if small else df
-
-
-def bounded_broadcast(df: DataFrame) -> DataFrame:
-    """Broadcast a side whose size is bounded by construction (a literal list, one row)."""
-    return F.broadcast(df)

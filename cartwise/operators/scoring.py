@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import SHOPPER
-from cartwise.functions.sizing import bounded_broadcast, broadcast_if_small
+from cartwise.functions.sizing import SIDE_TABLE_ROW_LIMIT, broadcast_if_small
 
 # Weighted sums are taken as decimals, so they do not depend on summation order.
 EXACT = "decimal(38,18)"
@@ -77,7 +77,8 @@ def purchase_filter(scores: DataFrame, purchased: str) -> DataFrame:
     return scores.drop("_bought")
 
 
-def weighted_mean_by_target(cands: DataFrame, hist: DataFrame, base: DataFrame, codes: DataFrame) -> DataFrame:
+def weighted_mean_by_target(cands: DataFrame, hist: DataFrame, base: DataFrame, codes: DataFrame,
+                            limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
     """sum(a * s) per shopper and target over the shopper's denominator, with ``_bought``.
 
     The denominator, the sum of a over the shopper's codes found anywhere in
@@ -88,7 +89,7 @@ def weighted_mean_by_target(cands: DataFrame, hist: DataFrame, base: DataFrame,
     """
     from pyspark.sql import Window
 
-    c = bounded_broadcast(codes.select(F.col("code").alias("anchor")).distinct())
+    c = broadcast_if_small(codes.select(F.col("code").alias("anchor")).distinct(), limit)
     key_type = hist.schema["anchor"].dataType
     num = cands.select(*SHOPPER, "target", F.col("v").cast(EXACT).alias("_v"), F.lit(0).alias("_b"))
     marks = base.select(*SHOPPER, F.col("anchor").alias("target"), F.lit(None).cast(EXACT).alias("_v"),
@@ -105,17 +106,17 @@ def weighted_mean_by_target(cands: DataFrame, hist: DataFrame, base: DataFrame,
     )
 
 
-def with_idf_weight(hist: DataFrame, idf: DataFrame) -> DataFrame:
+def with_idf_weight(hist: DataFrame, idf: DataFrame, limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
     """Replace a by a * idf(anchor); a code missing from the idf table counts 0."""
-    i = bounded_broadcast(idf.select(F.col("subcat").alias("anchor"), F.col("idf").alias("_idf")))
+    i = broadcast_if_small(idf.select(F.col("subcat").alias("anchor"), F.col("idf").alias("_idf")), limit)
     return hist.join(i, "anchor", "left").select(
         *SHOPPER, "anchor", (F.col("a") * F.coalesce(F.col("_idf"), F.lit(0.0))).alias("a")
     )
 
 
-def apply_target_factor(scores: DataFrame, factors: DataFrame) -> DataFrame:
-    """score * factor of the target; factors cover the vocabulary, a code space of bounded size."""
-    f = bounded_broadcast(factors.select("target", F.col("factor").alias("_f")))
+def apply_target_factor(scores: DataFrame, factors: DataFrame, limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
+    """score * factor of the target; one factor per vocabulary code."""
+    f = broadcast_if_small(factors.select("target", F.col("factor").alias("_f")), limit)
     cols = [c for c in scores.columns]
     return scores.join(f, "target", "left").select(
         *[(F.col("score") * F.coalesce(F.col("_f"), F.lit(1.0))).alias("score") if c == "score" else F.col(c)
@@ -153,9 +154,9 @@ def threshold_scores(scores: DataFrame, t: float) -> DataFrame:
     return scores.where(F.col("score") > F.lit(t))
 
 
-def apply_target_idf(scores: DataFrame, idf: DataFrame) -> DataFrame:
+def apply_target_idf(scores: DataFrame, idf: DataFrame, limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
     """score * idf(target); a code missing from the idf table counts 0."""
-    i = bounded_broadcast(idf.select(F.col("subcat").alias("target"), F.col("idf").alias("_idf")))
+    i = broadcast_if_small(idf.select(F.col("subcat").alias("target"), F.col("idf").alias("_idf")), limit)
     cols = [c for c in scores.columns]
     return scores.join(i, "target", "left").select(
         *[(F.col("score") * F.coalesce(F.col("_idf"), F.lit(0.0))).alias("score") if c == "score" else F.col(c)
@@ -201,9 +202,9 @@ def boost_reminders(scores: DataFrame, lapsed: DataFrame, bonus: float = 0.2) ->
     )
 
 
-def scope_scores(scores: DataFrame, scope: DataFrame) -> DataFrame:
+def scope_scores(scores: DataFrame, scope: DataFrame, limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
     """Keep codes of the campaign scope, used as a set."""
-    s = bounded_broadcast(scope.select(F.col("subcat").alias("subcat")).distinct())
+    s = broadcast_if_small(scope.select(F.col("subcat").alias("subcat")).distinct(), limit)
     return scores.join(s, "subcat", "left_semi")
 
 
