@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.chat_perspectives import rotate_perspectives
-from cartwise.llm.common import read_table
+from cartwise.llm.common import in_fold, read_table
+from cartwise.llm.embedding_links import link_embeddings
+from cartwise.llm.language_id import identify_language, learn_languages
 from cartwise.llm.quality_rules import MEASURES, apply_quality_rules
+from cartwise.llm.simhash import near_duplicates
 from cartwise.llm.source_mixing import flattened_weights, mix_sources
+from cartwise.llm.toxicity import learn_toxicity, score_toxicity
 from cartwise.llm.url_filter import filter_urls
 
 #: (host, path, verdict) of the sites that crawled pages are taken from or kept out by.
@@ -46,3 +50,44 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mixture whose weights are the square roots of the sources' sizes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
     return mix_sources(docs, flattened_weights(docs))
+
+
+def language_filters(spark: SparkSession, data_dir: str):
+    """Filters learned from the documents outside the held-out third."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return learn_languages(docs.where(F.col("doc_id").isNotNull() & ~in_fold("doc_id", 3, 1)))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language; ``held_out`` marks those that nothing was learned from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "text")
+    found = identify_language(docs, language_filters(spark, data_dir))
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def toxicity_weights(spark: SparkSession, data_dir: str):
+    """Weights learned from the labelled documents outside the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    learned = ~in_fold("doc_id", 5, 0)
+    return learn_toxicity(docs.where(learned).join(labels.where(learned), "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic; ``held_out`` marks those that nothing was learned from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "text")
+    scored = score_toxicity(docs, toxicity_weights(spark, data_dir))
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, in hexadecimal, and the group of near-duplicates it is in."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near-duplicates under its label and the group they connect."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"), least=0.93)
