@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +46,37 @@ def lower_ascii(text: Column) -> Column:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def count_terms(texts: DataFrame, split: Callable, kind: str = "string", text: str = "text") -> DataFrame:
+    """(term, n) over all of ``texts``, whose terms are what ``split`` lists for each; ``kind`` is their type.
+
+    Every task sums its own terms first, in bounded memory.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for each in batch["text"]:
+                counts.update(split(each))
+                if len(counts) > 1_000_000:
+                    yield pd.DataFrame({"term": [*counts], "n": [*counts.values()]})
+                    counts.clear()
+        yield pd.DataFrame({"term": [*counts], "n": [*counts.values()]})
+
+    each = texts.select(F.col(text).alias("text")).mapInPandas(count, f"term {kind}, n bigint")
+    return each.groupBy("term").agg(F.sum("n").alias("n"))
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` whose ``n`` reaches some value, the least with no more than ``most`` such rows.
+
+    Values within a tenth of each other may be taken as equal.
+    """
+    step = F.floor(F.log2("n") * 8).cast("int")
+    room, least = most, 1 << 30
+    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # 512 steps at most
+        if r["count"] > room:
+            break
+        room, least = room - r["count"], r["step"]
+    return counts.where(step >= least)

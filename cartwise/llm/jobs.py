@@ -5,16 +5,20 @@ Each job takes a session and the folder, and covers its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.chat_perspectives import rotate_perspectives
-from cartwise.llm.common import in_fold, read_table
+from cartwise.llm.common import in_fold, read_table, saved
 from cartwise.llm.embedding_links import link_embeddings
 from cartwise.llm.language_id import identify_language, learn_languages
 from cartwise.llm.quality_rules import MEASURES, apply_quality_rules
+from cartwise.llm.sentence_pieces import Pieces, decode_pieces, encode_text
 from cartwise.llm.simhash import near_duplicates
 from cartwise.llm.source_mixing import flattened_weights, mix_sources
+from cartwise.llm.suffix_tree_lm import context_counts, grow_tree, score_texts, word_counts
 from cartwise.llm.toxicity import learn_toxicity, score_toxicity
 from cartwise.llm.url_filter import filter_urls
 
@@ -91,3 +95,26 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near-duplicates under its label and the group they connect."""
     return link_embeddings(read_table(spark, data_dir, "embeddings"), least=0.93)
+
+
+def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a suffix tree and under word frequencies.
+
+    ``held_out`` marks the tenth of the documents that neither was learned from.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold("doc_id", 10, 0).alias("held_out"), "text")
+    learned = docs.where("not held_out")
+    counts = saved(word_counts(learned))
+    return score_texts(docs, counts, grow_tree(context_counts(learned)))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids and the text decoded from them.
+
+    ``tokenizer_dir`` holds the model ``piece_bpe_32k.model``; by default the
+    environment variable TOKENIZER_DIR names it.
+    """
+    pieces = Pieces.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_text(docs, pieces).select("doc_id", "piece_ids")
+    return decode_pieces(encoded, pieces).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")

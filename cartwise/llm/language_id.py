@@ -50,7 +50,7 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language whose filter holds most of the text's grams, and the share that it holds."""
-        if not text or not LETTER.search(text):
+        if not text or not self.languages or not LETTER.search(text):
             return UNKNOWN, 0.0
         found, total = np.zeros(len(self.languages)), 0
         for grams in text_grams(text):

@@ -137,3 +137,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     least = grouped.groupBy("_group").agg(F.min("_first").alias("component_id"))
     named = grouped.join(least, "_group").select("fingerprint", "component_id")
     return printed.join(named, "fingerprint").select(*[c for c in printed.columns if c != "fingerprint"], "fingerprint", "component_id")
+
+
+def keep_first_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle_words: int = 3,
+                      max_bits: int = 2) -> DataFrame:
+    """One row of each group of :func:`near_duplicates`: that with the smallest key, and of equal keys any.
+
+    A row without a key stays only in a group of such rows.
+    """
+    first = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
+    groups = near_duplicates(docs.withColumn("_first_copy", first), text, "_first_copy", shingle_words, max_bits)
+    return groups.where(F.col("_first_copy").eqNullSafe(F.col("component_id"))).select(*docs.columns)
