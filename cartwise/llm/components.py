@@ -20,7 +20,7 @@ def _stars(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """(node, component) for each node with a link: the smallest node that its links reach.
+    """(node, component) for each node whose links reach a smaller one: the smallest that they reach.
 
     Links are bigint pairs in either order; repeated links, self links and
     nulls do no harm.  The rounds take a number of steps that grows with the
