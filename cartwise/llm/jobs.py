@@ -73,8 +73,7 @@ def toxicity_weights(spark: SparkSession, data_dir: str):
     """Weights learned from the labelled documents outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    learned = ~in_fold("doc_id", 5, 0)
-    return learn_toxicity(docs.where(learned).join(labels.where(learned), "doc_id"))
+    return learn_toxicity(docs, labels.where(~in_fold("doc_id", 5, 0)))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Hashed features, and so the largest number of weights.
 BUCKETS = 1 << 20
+#: Labelled documents that are learned from, about.
+SAMPLE_DOCS = 100_000
 #: Labelled documents that one learner reads; more documents get more learners.
 LEARNER_DOCS = 20_000
 PASSES = 5
@@ -58,16 +60,22 @@ def _learn(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"bucket": at, "weight": w[at]})
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
-                   learner_docs: int = LEARNER_DOCS) -> np.ndarray:
-    """One weight per bucket, learned from all rows with a label (0 or 1); a null text counts as empty.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+                   sample_docs: int = SAMPLE_DOCS, learner_docs: int = LEARNER_DOCS) -> np.ndarray:
+    """One weight per bucket, learned from the ``docs`` that have a label (0 or 1) in ``labels``.
 
-    The rows are dealt by their key's hash to learners of about ``learner_docs``
-    each, and the learners' weights are averaged.  No rows give zero weights.
+    Of more labels than ``sample_docs``, about so many are taken by their key's
+    hash; so they can be sent to where the texts are.  The texts are dealt by
+    hash to learners of about ``learner_docs`` each, and the learners' weights
+    are averaged.  A null text counts as empty; no labels give zero weights.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(key, text).alias("order"))
-    learners = max(1, -(-labelled.where(F.col(label).isNotNull()).count() // learner_docs))
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key), F.col(label).alias("label"))
+    size = known.count()
+    if size > sample_docs:
+        known = known.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int((1 << 20) * sample_docs / size))
+    rows = docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(known), key).select(
+        "text", "label", F.xxhash64(key, "text").alias("order"))
+    learners = max(1, -(-min(size, sample_docs) // learner_docs))
     learned = rows.groupBy(F.pmod("order", F.lit(learners)).alias("learner")).applyInPandas(_learn, "bucket int, weight double")
     mean = learned.groupBy("bucket").agg((F.sum("weight") / learners).alias("weight")).toPandas()
     weights = np.zeros(BUCKETS, np.float32)

@@ -39,8 +39,7 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that aren't toxic, as learned from those in ``labels``."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    weights = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return score_toxicity(_packed(docs), weights, text="doc.text").where(F.col("toxicity") < MOST_TOXIC).select("doc.*")
 
 

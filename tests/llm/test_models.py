@@ -131,11 +131,12 @@ def test_toxic_words_and_pairs_are_learned(spark):
         bad = i % 4 == 0
         text = words(rng, 40, STEMS["aa"]).split() + (["vile"] if i % 8 == 0 else ["so", "bad"] if bad else ["bad", "ka", "so"])
         rows.append((i, " ".join(text), int(bad)))
-    weights = learn_toxicity(spark.createDataFrame(rows[:700], "doc_id int, text string, toxic int"), learner_docs=400)
+    docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    weights = learn_toxicity(docs.drop("toxic"), docs.where("doc_id < 700"), learner_docs=400)
     scored = score_toxicity(spark.createDataFrame(rows[700:] + [(-1, None, 0), (-2, "", 0)], "doc_id int, text string, toxic int"), weights)
     wrong = [r for r in scored.collect() if (r.toxicity >= 0.5) != (r.toxic == 1)]
     assert len(wrong) <= 6
-    assert not learn_toxicity(spark.createDataFrame([], "doc_id int, text string, toxic int")).any()
+    assert not learn_toxicity(docs, docs.limit(0)).any()
 
 
 def test_text_scores_match_plain_sums_and_prefer_the_language(spark):
