@@ -17,16 +17,27 @@ SAMPLE_DOCS = 100_000
 #: Labelled documents that one learner reads; more documents get more learners.
 LEARNER_DOCS = 20_000
 PASSES = 5
+#: Bytes of a word's beginnings, and how often one must come up for each of its features.
+BEGINNINGS, OFTEN = (4, 6), (1, 2, 4)
 _BREAKS = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 
 
 def text_features(text: str | None) -> np.ndarray:
-    """Buckets of the text's words, word pairs, and pairs with one word between; 0 is kept for the bias."""
+    """Buckets of what the text has, some of them repeated; 0 is kept for the bias.
+
+    These are its words, word pairs, pairs with one word between, and the
+    beginnings of words, which catch compounds.  A beginning gives a feature
+    more each time it has come up often enough for the next of :data:`OFTEN`.
+    """
     words = (text or "").lower().encode("utf-8", "ignore").translate(_BREAKS).split()
     h = np.fromiter(map(crc32, words), np.uint32, len(words))
     pairs = h[:-1] * np.uint32(0x9E3779B1) ^ h[1:]
     skips = h[:-2] * np.uint32(0x85EBCA77) ^ h[2:] * np.uint32(3)
-    return np.concatenate([h, pairs, skips]) % np.uint32(BUCKETS - 1) + np.uint32(1)
+    found = [h, pairs, skips]
+    for size in BEGINNINGS:
+        begun, n = np.unique(np.fromiter((crc32(w[:size], size) for w in words), np.uint32, len(words)), return_counts=True)
+        found += [begun[n >= often] * np.uint32(0x27D4EB2F) + np.uint32(often) for often in OFTEN]
+    return np.concatenate(found) % np.uint32(BUCKETS - 1) + np.uint32(1)
 
 
 def follow_the_leader(rows: list[np.ndarray], labels: np.ndarray, rate: float = 1.0, beta: float = 1.0,
