@@ -89,12 +89,3 @@ def decode_shopper_key(key: Column) -> tuple[Column, Column, Column]:
         parts.getItem(1).try_cast("int"),
         created.try_cast("date"),
     )
-
-
-def shopper_match(left, right, columns=SHOPPER) -> Column:
-    """Join condition on the shopper key where two null creation dates match."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c]) if c == "created" else left[c] == right[c]
-        cond = term if cond is None else cond & term
-    return cond

@@ -11,22 +11,32 @@ SIDE_TABLE_ROW_LIMIT = 2_000_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows."""
+    return df.count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, limit: int | None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int) -> DataFrame:
     """Hint a broadcast when the side is proven small; otherwise leave the join to the planner.
 
     Beyond the limit the join stays a shuffle join, where adaptive execution
-    splits skewed partitions.  ``limit=None`` means the caller has already
-    decided (and hinted) the side, so it passes unchanged.
+    splits skewed partitions.
     """
-    if limit is None:
-        return df
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     """Hint a broadcast on a side whose size was checked earlier."""
     return F.broadcast(df) if small else df
+
+
+def broadcast_parts(df: DataFrame, key: str, rows: int, limit: int) -> list[DataFrame]:
+    """``df``, of ``rows`` rows at most, as broadcast parts of about ``limit`` rows each.
+
+    All rows of one ``key`` are in the same part.  So a join with each part in
+    turn finds everything a key has, and its plan has one shape at every size.
+    """
+    parts = max(1, -(-rows // limit))
+    if parts == 1:
+        return [F.broadcast(df)]
+    part = F.pmod(F.xxhash64(key), F.lit(parts))
+    return [F.broadcast(df.where(part == i)) for i in range(parts)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import SHOPPER, code_category, code_subcategory
-from cartwise.functions.sizing import broadcast_if_small
+from cartwise.functions.sizing import SIDE_TABLE_ROW_LIMIT, broadcast_if_small
 from cartwise.operators.seasonality import WEEKDAYS, attach_weekday_profile
 
 FEED_COLUMNS = [*SHOPPER, "rank", "item", "description", "category", "subcategory", "shelf_number",
@@ -25,12 +25,14 @@ def shortlist(scores: DataFrame, k: int = 100) -> DataFrame:
 
 
 def assign_club_item(scores: DataFrame, directory: DataFrame, best: DataFrame,
-                     limit: int | None = 2_000_000) -> DataFrame:
+                     limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
     """The best available item at the shopper's home club for each scored code; no fallback club.
 
-    The (club, subcat) table is broadcast when its size is proven small, so
-    the scores keep their membership partitioning into the feed windows.
+    The scores are partitioned by membership here, once.  The (club, subcat)
+    table is broadcast when its size is proven small, so they stay so into the
+    feed windows.
     """
+    scores = scores.repartition("member")
     d = directory.where(F.col("home_club").isNotNull()).select(*SHOPPER, F.col("home_club").alias("club"))
     b = broadcast_if_small(best.select("club", "subcat", "item"), limit)
     return scores.join(d, list(SHOPPER), "inner").join(b, ["club", "subcat"], "inner").select(
@@ -55,7 +57,7 @@ def split_codes(recs: DataFrame) -> DataFrame:
     )
 
 
-def known_items(recs: DataFrame, catalog: DataFrame, codes_from_catalog: bool, limit: int | None) -> DataFrame:
+def known_items(recs: DataFrame, catalog: DataFrame, codes_from_catalog: bool, limit: int) -> DataFrame:
     """Keep recommendations of catalog items, taking their codes from the catalog at item grain.
 
     Only item keys (and codes) travel here, a side small enough to broadcast
@@ -79,7 +81,7 @@ def diversify(recs: DataFrame, cap: int, length: int, order) -> DataFrame:
 
 
 def feed_rows(recs: DataFrame, catalog: DataFrame, weekday: DataFrame, cap: int, length: int,
-              grain: str, limit: int | None = 2_000_000) -> DataFrame:
+              grain: str, limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
     """Flat ranked feed rows: catalog items only, diversified, details and weekday shares added."""
     if grain == "subcat":
         with_codes = known_items(split_codes(recs), catalog, False, limit)
@@ -111,26 +113,18 @@ def _ordered_recs():
 
 
 def nest_member_feed(rows: DataFrame) -> DataFrame:
-    """One document per membership key: its ordered recommendations."""
-    key = F.concat_ws("_", F.col("member").cast("string"), F.col("card").cast("string"),
-                      F.coalesce(F.date_format("created", "yyyy-MM-dd"), F.lit("")))
-    return rows.withColumn("membershipNumber", key).groupBy("membershipNumber").agg(
-        _ordered_recs().alias("recoItems")
-    )
+    """One document per membership number: its ordered recommendations."""
+    return rows.groupBy(F.col("member").cast("string").alias("membershipNumber")).agg(
+        _ordered_recs().alias("recoItems"))
 
 
 def nest_cardholder_feed(rows: DataFrame) -> DataFrame:
-    """One document per membership holding each card's ordered recommendations."""
-    holder = F.concat_ws("_", F.col("member").cast("string"), F.col("card").cast("string"),
-                         F.coalesce(F.date_format("created", "yyyy-MM-dd"), F.lit("")))
-    per_card = rows.withColumn("cardHolder", holder).groupBy("member", "card", "cardHolder").agg(
-        _ordered_recs().alias("recoItems")
-    )
-    holders = F.sort_array(F.collect_list(F.struct("card", "cardHolder", "recoItems")))
-    return per_card.groupBy("member").agg(
-        F.transform(holders, lambda x: F.struct(x["cardHolder"].alias("cardHolder"),
-                                                x["recoItems"].alias("recoItems"))).alias("cardholders")
-    ).select(F.col("member").cast("string").alias("membershipNumber"), "cardholders")
+    """One document per membership number, holding each card's number and ordered recommendations."""
+    per_card = rows.groupBy("member", "card").agg(_ordered_recs().alias("recoItems"))
+    holders = F.sort_array(F.collect_list(F.struct("card", "recoItems")))
+    return per_card.groupBy(F.col("member").cast("string").alias("membershipNumber")).agg(
+        F.transform(holders, lambda x: F.struct(x["card"].cast("string").alias("cardHolder"),
+                                                x["recoItems"].alias("recoItems"))).alias("cardholders"))
 
 
 def active_member_scores(scores: DataFrame, active: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.sizing import SIDE_TABLE_ROW_LIMIT, broadcast_if_small
 
-def sample_members(df: DataFrame, members: DataFrame) -> DataFrame:
-    """Rows of the chosen members; the member list is small and broadcast."""
-    m = F.broadcast(members.select("member").distinct())
-    return df.join(m, "member", "left_semi")
+
+def sample_members(df: DataFrame, members: DataFrame, column: str = "member",
+                   limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
+    """Rows of the chosen members; their number is in ``column``, as a number or as text."""
+    chosen = members.select(F.col("member").cast(df.schema[column].dataType).alias(column)).distinct()
+    return df.join(broadcast_if_small(chosen, limit), column, "left_semi")
 
 
 def inspect_scores(scores: DataFrame, member: int, n: int = 20) -> DataFrame:
@@ -39,63 +42,46 @@ def approx_score_quartiles(scores: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def exact_score_distribution(scores: DataFrame, buckets: int = 256) -> DataFrame:
+def value_at(values: DataFrame, position: int, accuracy: int = 10_000) -> float:
+    """The value at ``position``, counted from 0, of the column ``v`` in ascending order.
+
+    Each pass takes two estimated quantiles around the position, counts exactly
+    how many values lie below, at, between and above them, and goes on with the
+    values of the one range that holds the position.  So nothing is sorted or
+    shuffled, however many values there are, and each pass leaves a small part.
+    """
+    v = F.col("v")
+    while True:
+        n = values.count()
+        ends = [max(0.0, (position - 2 * n / accuracy) / n), min(1.0, (position + 1 + 2 * n / accuracy) / n)]
+        low, high = values.agg(F.percentile_approx("v", ends, accuracy)).first()[0]
+        at = values.agg(F.count_if(v < low), F.count_if(v == low), F.count_if((v > low) & (v < high)),
+                        F.count_if((v == high) & (v > low))).first()
+        ranges = [v < low, None, (v > low) & (v < high), None, v > high]
+        for held, chosen, value in zip([*at, n], ranges, [None, low, None, high, None]):
+            if position < held:
+                break
+            position -= held
+        if value is not None:
+            return value
+        values = values.where(chosen)
+
+
+def exact_score_distribution(scores: DataFrame) -> DataFrame:
     """Extremes, exact interpolated quartiles and median, and population variance.
 
     Percentiles interpolate between order statistics at position q * (n - 1).
-    The order statistics are found without gathering the values in one task:
-    one pass yields the count, extremes, variance and an approximate sketch
-    of ``buckets - 1`` cut points; values are counted per distinct value and
-    assigned to the ranges between cuts; the range sizes (at most ``buckets``
-    numbers) give each range's first position; and only the few ranges that
-    hold a wanted position are ordered, each range in its own task.  Only
-    these bounded summaries reach the Spark driver.
+    ``scores`` is read several times, so it should be a written copy.
     """
-    qs = (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))
-    spark = scores.sparkSession
-    v = scores.select(F.col("score").alias("v"))
-    cut_points = [i / buckets for i in range(1, buckets)]
-    head = v.agg(
-        F.count(F.lit(1)).alias("n_scores"), F.min("v").alias("min_score"), F.max("v").alias("max_score"),
-        F.var_pop("v").alias("variance"), F.percentile_approx("v", cut_points, 10 * buckets).alias("cuts"),
-    ).first()
-    n = head["n_scores"]
-    out_schema = ("n_scores bigint, min_score double, p25 double, p50 double, p75 double, "
-                  "max_score double, variance double")
-    if n == 0:
-        return spark.createDataFrame([(0, None, None, None, None, None, None)], out_schema)
-    cuts = sorted(set(head["cuts"]))
-    # Range id of a value: the number of cuts strictly below it.
-    range_id = F.array_position(
-        F.sort_array(F.array_union(F.lit(cuts).cast("array<double>"), F.array(F.col("v")))), F.col("v")
-    ) - 1
-    hist = v.groupBy("v").agg(F.count(F.lit(1)).alias("c")).withColumn("b", range_id)
-    sizes = sorted((r["b"], r["bc"]) for r in hist.groupBy("b").agg(F.sum("c").alias("bc")).collect())
-    offsets, total = {}, 0
-    for b, bc in sizes:
-        offsets[b] = (total, bc)
-        total += bc
-    wanted = {}
-    for name, q in qs:
-        pos = q * (n - 1)
-        for idx in (int(pos // 1), int(-(-pos // 1))):
-            for b, (off, bc) in offsets.items():
-                if off <= idx < off + bc:
-                    wanted.setdefault(b, set()).add(idx)
-    offs = spark.createDataFrame([(b, offsets[b][0]) for b in wanted], "b int, off bigint")
-    within = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    placed = hist.join(F.broadcast(offs), "b", "inner").select(
-        "v", "c", (F.col("off") + F.coalesce(F.sum("c").over(within), F.lit(0))).alias("start")
-    )
-    idxs = sorted({i for s in wanted.values() for i in s})
-    found = placed.agg(*[
-        F.max(F.when((F.col("start") <= i) & (F.lit(i) < F.col("start") + F.col("c")), F.col("v"))).alias(f"i{i}")
-        for i in idxs
-    ]).first()
-    row = [n, head["min_score"]]
-    for name, q in qs:
-        pos = q * (n - 1)
-        lo, hi = found[f"i{int(pos // 1)}"], found[f"i{int(-(-pos // 1))}"]
-        row.append(lo + (pos - int(pos // 1)) * (hi - lo))
-    row += [head["max_score"], head["variance"]]
-    return spark.createDataFrame([tuple(row)], out_schema)
+    v = scores.where(F.col("score").isNotNull()).select(F.col("score").alias("v"))
+    head = v.agg(F.count(F.lit(1)), F.min("v"), F.max("v"), F.var_pop("v")).first()
+    n, least, most, variance = head
+    quartiles = []
+    for q in (0.25, 0.5, 0.75) if n else ():
+        place = q * (n - 1)
+        low = value_at(v, int(place))
+        high = value_at(v, int(place) + 1) if place % 1 else low
+        quartiles.append(low + place % 1 * (high - low))
+    return scores.sparkSession.createDataFrame(
+        [(n, least, *(quartiles or (None,) * 3), most, variance)],
+        "n_scores bigint, min_score double, p25 double, p50 double, p75 double, max_score double, variance double")

@@ -1,9 +1,8 @@
 """Sales lines: cleaning, reclassification, training windows and channel stacking.
 
 Filters are plain column predicates so Catalyst pushes them into the Parquet
-scan; the taxonomy join is left to the planner, which broadcasts the catalog
-when its scan is under the session's broadcast threshold and shuffles
-otherwise.
+scan.  A taxonomy that the caller has marked for broadcast keeps the lines where
+they are; otherwise the join is the planner's choice.
 """
 
 from __future__ import annotations
@@ -14,9 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import lit_date, short_code_ok, subcat_code
+from cartwise.sources.files import read_snapshot
 from cartwise.sources.tables import STORE_COLUMNS
 
 
+class EmptyWindowError(RuntimeError):
+    """No sales line is left to train on."""
+
+
 def clean_store_sales(store: DataFrame, excluded=(91, 97)) -> DataFrame:
     """Store lines with qty > 0, amount > 0 and a recorded merchandise subcategory."""
     return store.where(
@@ -67,7 +71,7 @@ def credit_online_to_clubs(clean_store: DataFrame, clean_online: DataFrame, club
 def item_taxonomy(items: DataFrame, ds: dt.date) -> DataFrame:
     """Distinct (item, category, subcategory) of one catalog snapshot."""
     return (
-        items.where(F.col("ds") == lit_date(ds))
+        read_snapshot(items, "ds", ds)
         .select("item", "category", "subcategory")
         .distinct()
     )
@@ -191,10 +195,8 @@ def filter_volume(store: DataFrame, online: DataFrame, taxonomy: DataFrame, star
         & F.col("subcategory").isNotNull() & ~F.col("subcategory").isin(list(excluded))
     )
     online_clean = (F.col("unit_price") > 0) & (F.col("qty") > 0)
-    out = counts(store, "store", store_clean).unionByName(counts(online, "online", online_clean))
-    total = out.select(F.sum("in_window")).scalar()
-    return out.where(
-        F.when(total > 0, F.lit(True)).otherwise(
-            F.raise_error(F.lit("no sales line survives the training window")).cast("boolean")
-        )
-    )
+    rows = counts(store, "store", store_clean).unionByName(counts(online, "online", online_clean)).collect()
+    if not sum(r["in_window"] for r in rows):
+        raise EmptyWindowError("no sales line survives the training window")
+    return store.sparkSession.createDataFrame(
+        rows, "channel string, read_rows bigint, cleaned bigint, reclassified bigint, in_window bigint")

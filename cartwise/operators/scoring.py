@@ -2,14 +2,18 @@
 
 The fan-out is the largest intermediate of a run (the history length times
 the edges per anchor).  Shoppers' deciles are hash-partitioned by membership
-once; the edge table, whose size is checked, is broadcast; so the fan-out,
-the per-(shopper, target) aggregate and the purchase removal all stay inside
-that partitioning instead of shuffling the fanned-out rows.
+once; the edge table is broadcast, in as many parts of a checked size as it
+needs, each with targets of its own; so the fan-out, the per-(shopper, target)
+aggregate and the purchase removal all stay inside that partitioning instead
+of shuffling the fanned-out rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import SHOPPER
@@ -24,12 +28,21 @@ def history(deciles: DataFrame, key: str, weight: str = "decile") -> DataFrame:
     return deciles.select(*SHOPPER, F.col(key).alias("anchor"), F.col(weight).alias("a")).repartition("member")
 
 
-def expand_candidates(hist: DataFrame, edges: DataFrame, limit: int) -> DataFrame:
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def as_parts(edges: DataFrame | Sequence[DataFrame]) -> Sequence[DataFrame]:
+    """Edges as the list of parts that they came in, or as one."""
+    return [edges] if isinstance(edges, DataFrame) else edges
+
+
+def expand_candidates(hist: DataFrame, edges: DataFrame | Sequence[DataFrame]) -> DataFrame:
     """One row per shopper, anchor and target with v = a * s."""
-    e = broadcast_if_small(edges.select("anchor", "target", F.col("sim").alias("s")), limit)
-    return hist.join(e, "anchor", "inner").select(
-        *SHOPPER, "anchor", "target", "a", "s", (F.col("a") * F.col("s")).alias("v")
-    )
+    return _stacked([
+        hist.join(e.select("anchor", "target", F.col("sim").alias("s")), "anchor").select(
+            *SHOPPER, "anchor", "target", "a", "s", (F.col("a") * F.col("s")).alias("v"))
+        for e in as_parts(edges)])
 
 
 def with_bought_marks(cands: DataFrame, hist: DataFrame, value: str = "v") -> DataFrame:
@@ -46,26 +59,26 @@ def with_bought_marks(cands: DataFrame, hist: DataFrame, value: str = "v") -> Da
     return cands.select(*SHOPPER, "target", value, "anchor", F.lit(0).alias("_b")).unionByName(marks)
 
 
-def best_by_target(cands: DataFrame, value: str = "v", with_anchor: bool = True) -> DataFrame:
-    """max(value) per shopper and target, and whether the target was bought (``_bought``).
+def best_by_target(cands: DataFrame, value: str = "v") -> DataFrame:
+    """max(value) per shopper and target, and whether the target was bought (``_bought``)."""
+    return cands.groupBy(*SHOPPER, "target").agg(F.max(value).alias("score"), F.max("_b").alias("_bought"))
 
-    Without the anchor this is a hash aggregate.  With it, the first row of
-    each (shopper, target) ordered by value descending then anchor is kept,
-    ties going to the smallest code; the rows are already partitioned by
-    membership, so the window sorts within partitions and does not shuffle.
-    """
-    if "_b" not in cands.columns:
-        cands = cands.withColumn("_b", F.lit(0))
-    if not with_anchor:
-        return cands.groupBy(*SHOPPER, "target").agg(F.max(value).alias("score"), F.max("_b").alias("_bought"))
-    from pyspark.sql import Window
 
-    w = Window.partitionBy(*SHOPPER, "target").orderBy(F.col(value).desc_nulls_last(),
-                                                         F.col("anchor").asc_nulls_last())
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = cands.withColumn("_rn", F.row_number().over(w)).withColumn("_bought", F.max("_b").over(whole))
-    return first.where(F.col("_rn") == 1).select(*SHOPPER, "target", F.col(value).alias("score"), "anchor",
-                                                 "_bought")
+def winning_anchors(scores: DataFrame, cands: DataFrame) -> DataFrame:
+    """Add the anchor whose candidate gave the best value ``_best``; of equal ones the smallest code.
+
+    It is looked up for the scores that are left, so the fan-out is neither
+    sorted nor shuffled: both sides are partitioned by membership, and the
+    scores are the side that is hashed.
+    """
+    s = scores.select(*[F.col(c).alias(f"_{c}") if c in (*SHOPPER, "target") else F.col(c) for c in scores.columns])
+    same = (
+        (cands["member"] == s["_member"]) & (cands["card"] == s["_card"])
+        & cands["created"].eqNullSafe(s["_created"]) & (cands["target"] == s["_target"]) & (cands["v"] == s["_best"])
+    )
+    won = cands.join(s.hint("shuffle_hash"), same).groupBy(*SHOPPER, "target").agg(
+        F.first("score").alias("score"), F.min("anchor").alias("anchor"))
+    return won.select(*SHOPPER, "target", "score", "anchor")
 
 
 def purchase_filter(scores: DataFrame, purchased: str) -> DataFrame:
@@ -87,8 +100,6 @@ def weighted_mean_by_target(cands: DataFrame, hist: DataFrame, base: DataFrame,
     markers, so nothing leaves the membership partitioning.  A window over
     the aggregated rows of each shopper (at most the vocabulary) spreads it.
     """
-    from pyspark.sql import Window
-
     c = broadcast_if_small(codes.select(F.col("code").alias("anchor")).distinct(), limit)
     key_type = hist.schema["anchor"].dataType
     num = cands.select(*SHOPPER, "target", F.col("v").cast(EXACT).alias("_v"), F.lit(0).alias("_b"))
@@ -124,32 +135,6 @@ def apply_target_factor(scores: DataFrame, factors: DataFrame, limit: int = SIDE
     )
 
 
-def _bought(affinity_keys: DataFrame, key: str) -> DataFrame:
-    return affinity_keys.select(
-        F.col("member").alias("_m"), F.col("card").alias("_c"), F.col("created").alias("_cr"),
-        F.col(key).alias("_k"),
-    )
-
-
-def _bought_cond(scores, bought, target):
-    return (
-        (scores["member"] == bought["_m"]) & (scores["card"] == bought["_c"])
-        & scores["created"].eqNullSafe(bought["_cr"]) & (scores[target] == bought["_k"])
-    )
-
-
-def exclude_purchased(scores: DataFrame, affinity_keys: DataFrame, key: str, target: str = "target") -> DataFrame:
-    """Remove targets already in the shopper's history."""
-    b = _bought(affinity_keys, key)
-    return scores.join(b, _bought_cond(scores, b, target), "left_anti")
-
-
-def keep_purchased(scores: DataFrame, affinity_keys: DataFrame, key: str, target: str = "target") -> DataFrame:
-    """Reward mode: keep only targets already in the shopper's history."""
-    b = _bought(affinity_keys, key)
-    return scores.join(b, _bought_cond(scores, b, target), "left_semi")
-
-
 def threshold_scores(scores: DataFrame, t: float) -> DataFrame:
     return scores.where(F.col("score") > F.lit(t))
 
@@ -174,8 +159,6 @@ def subcat_idf(affinity: DataFrame) -> DataFrame:
 
 def top_candidates_per_anchor(cands: DataFrame, k: int = 1) -> DataFrame:
     """Per shopper and anchor, candidates whose v has competition rank <= k."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*SHOPPER, "anchor").orderBy(F.col("v").desc())
     return cands.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") <= k).drop("_rk")
 
@@ -243,46 +226,59 @@ def boost_by_category(scores: DataFrame, taxonomy: DataFrame, breadth: DataFrame
     )
 
 
-def item_scores(deciles: DataFrame, weighted_edges: DataFrame, taxonomy: DataFrame, breadth: DataFrame,
-                limit: int | None) -> DataFrame:
-    """max(a * w) over best neighbours, boosted by category breadth, purchases removed."""
+def item_score_steps(hist: DataFrame, edges: DataFrame, taxonomy: DataFrame, breadth: DataFrame) -> dict[str, DataFrame]:
+    """The steps from a history to item scores over one part of the edges, in order.
+
+    ``candidate`` fans out (v = a * w), ``best_neighbour_score`` takes the best per
+    target, ``purchases_removed`` drops bought targets, and ``category_boost`` raises
+    what is left by the shopper's breadth in the target's category.
+    """
+    cands = hist.join(edges.select("anchor", "target", "w"), "anchor").select(
+        *SHOPPER, "anchor", "target", (F.col("a") * F.col("w")).alias("v"))
+    best = best_by_target(with_bought_marks(cands, hist)).where(F.col("score").isNotNull())
+    left = purchase_filter(best, "exclude")
+    return {"candidate": cands, "best_neighbour_score": best, "purchases_removed": left,
+            "category_boost": boost_by_category(left, taxonomy, breadth)}
+
+
+def item_scores(deciles: DataFrame, weighted_edges: DataFrame | Sequence[DataFrame], taxonomy: DataFrame,
+                breadth: DataFrame) -> DataFrame:
+    """max(a * w) over best neighbours, purchases removed, boosted by category breadth."""
     hist = history(deciles, "item")
-    e = broadcast_if_small(weighted_edges.select("anchor", "target", "w"), limit)
-    cands = hist.join(e, "anchor", "inner").select(*SHOPPER, "anchor", "target",
-                                                   (F.col("a") * F.col("w")).alias("v"))
-    best = purchase_filter(best_by_target(with_bought_marks(cands, hist), "v", with_anchor=False), "exclude")
-    boosted = boost_by_category(best.where(F.col("score").isNotNull()), taxonomy, breadth)
-    return boosted.select(*SHOPPER, F.col("target").alias("item"), "score")
+    scored = _stacked([item_score_steps(hist, e, taxonomy, breadth)["category_boost"] for e in as_parts(weighted_edges)])
+    return scored.select(*SHOPPER, F.col("target").alias("item"), "score")
 
 
-def subcat_scores(deciles: DataFrame, edges: DataFrame, factors: DataFrame, threshold: float, limit: int,
+def subcat_scores(deciles: DataFrame, edges: DataFrame | Sequence[DataFrame], factors: DataFrame, threshold: float,
                   method: str = "weighted_max", idf: DataFrame | None = None, slice_code_set: DataFrame | None = None,
-                  purchased: str = "exclude", target_idf: DataFrame | None = None,
-                  with_anchor: bool = True) -> DataFrame:
+                  purchased: str = "exclude", target_idf: DataFrame | None = None, with_anchor: bool = True,
+                  limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
     """Scores per shopper and target code for one scoring method.
 
     Methods: ``weighted_max`` max(a * s) (production); ``max`` max(s);
     ``weighted_mean`` sum(a * s) / sum(a); ``idf_mean`` the mean with a * idf;
     ``idf_max`` max(a * idf * s).  Then the target's seasonality factor, purchase
     removal (or keeping, in reward mode), an optional target idf and the threshold.
+    The methods that take a maximum also tell the anchor it came from.
+    ``limit`` is the largest side table, in rows, that is broadcast.
     """
-    base = history(deciles, "subcat")
-    hist = with_idf_weight(base, idf) if method in ("idf_mean", "idf_max") else base
-    cands = expand_candidates(hist, edges, limit)
-    if method in ("weighted_max", "idf_max", "max"):
-        value = "s" if method == "max" else "v"
-        marked = with_bought_marks(cands.select(*SHOPPER, "anchor", "target", F.col(value).alias("v")), base)
-        scored = purchase_filter(best_by_target(marked, "v", with_anchor), purchased)
-        scored = apply_target_factor(scored, factors)
-    elif method in ("weighted_mean", "idf_mean"):
-        scored = purchase_filter(weighted_mean_by_target(cands, hist, base, slice_code_set), purchased)
-        scored = apply_target_factor(scored, factors)
-    else:
+    if method not in ("weighted_max", "idf_max", "max", "weighted_mean", "idf_mean"):
         raise ValueError(f"unknown scoring method {method}")
-    if target_idf is not None:
-        scored = apply_target_idf(scored, target_idf)
-    scored = threshold_scores(scored, threshold)
-    cols = [*SHOPPER, F.col("target").alias("subcat"), "score"]
-    if "anchor" in scored.columns:
-        cols.append("anchor")
-    return scored.select(*cols)
+    base = history(deciles, "subcat")
+    hist = with_idf_weight(base, idf, limit) if method in ("idf_mean", "idf_max") else base
+
+    def scored(part: DataFrame) -> DataFrame:
+        cands = expand_candidates(hist, part)
+        if method in ("weighted_mean", "idf_mean"):
+            best = weighted_mean_by_target(cands, hist, base, slice_code_set, limit)
+        else:
+            cands = cands.select(*SHOPPER, "anchor", "target", F.col("s" if method == "max" else "v").alias("v"))
+            best = best_by_target(with_bought_marks(cands, base)).withColumn("_best", F.col("score"))
+        best = apply_target_factor(purchase_filter(best, purchased), factors, limit)
+        if target_idf is not None:
+            best = apply_target_idf(best, target_idf, limit)
+        best = threshold_scores(best, threshold)
+        return winning_anchors(best, cands) if with_anchor and "_best" in best.columns else best.drop("_best")
+
+    whole = _stacked([scored(part) for part in as_parts(edges)])
+    return whole.withColumnRenamed("target", "subcat")

@@ -39,14 +39,16 @@ def target_season_factor(vocabulary: DataFrame, profile: DataFrame, month: int)
 
 
 def weekday_profile(factors: DataFrame) -> DataFrame:
-    """Monday-to-Sunday shares (factor / 7) per item; day 1 is Sunday; a missing day is 0."""
-    kept = factors.where(F.col("day").between(1, 7))
-    pos = F.pmod(F.col("day") - 2, F.lit(7))  # Monday = 0 ... Sunday = 6
+    """Monday-to-Sunday shares (factor / 7) per item; day 1 is Sunday; a missing day is 0.
+
+    An item without any valid day has a row of zeros.
+    """
+    pos = F.when(F.col("day").between(1, 7), F.pmod(F.col("day") - 2, F.lit(7)))  # Monday = 0 ... Sunday = 6
     aggs = [
         F.coalesce(F.max(F.when(pos == i, F.col("factor"))) / F.lit(7.0), F.lit(0.0)).alias(name)
         for i, name in enumerate(WEEKDAYS)
     ]
-    return kept.groupBy("item").agg(*aggs)
+    return factors.groupBy("item").agg(*aggs)
 
 
 def attach_weekday_profile(recs: DataFrame, profile: DataFrame) -> DataFrame:

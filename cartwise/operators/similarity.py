@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import code_prefix, lit_date
+from cartwise.functions.sizing import SIDE_TABLE_ROW_LIMIT, broadcast_if_small
 
 
 class EmptySliceError(RuntimeError):
@@ -51,13 +52,10 @@ def slice_codes(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def codes_frame(spark: SparkSession, codes, name: str = "code") -> DataFrame:
-    return spark.createDataFrame([(c,) for c in codes], f"{name} string")
-
-
-def damp_targets(edges: DataFrame, damped: DataFrame, factor: float = 0.5) -> DataFrame:
+def damp_targets(edges: DataFrame, damped: DataFrame, factor: float = 0.5,
+                 limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
     """sim * factor where the target is in the damped set."""
-    d = F.broadcast(damped.select(F.col("code").alias("_d")).distinct())
+    d = broadcast_if_small(damped.select(F.col("code").alias("_d")).distinct(), limit)
     return edges.join(d, edges["target"] == d["_d"], "left").select(
         "anchor", "target",
         F.when(F.col("_d").isNotNull(), F.col("sim") * F.lit(factor)).otherwise(F.col("sim")).alias("sim"),
@@ -95,7 +93,7 @@ def block_cross_group(edges: DataFrame, group_a, group_b) -> DataFrame:
 
 def rule_filtered_edges(edges: DataFrame, damped: DataFrame, cfg) -> DataFrame:
     """Damping, excluded categories and anchors, then the restricted category."""
-    out = damp_targets(edges, damped, cfg.damping)
+    out = damp_targets(edges, damped, cfg.damping, cfg.broadcast_row_limit)
     out = exclude_categories(out, cfg.excluded_categories, cfg.excluded_anchors)
     out = restrict_category(out, cfg.restricted_category, cfg.restricted_allowed)
     if cfg.block_cross_group:
@@ -115,10 +113,8 @@ def item_slice(sim: DataFrame, ds: dt.date, region: str = "all", member_type: st
 
 
 def apply_blocklists(edges: DataFrame, blocked_anchors: DataFrame, blocked_targets: DataFrame,
-                     limit: int = 2_000_000) -> DataFrame:
+                     limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
     """Drop edges whose anchor or target item is blocked."""
-    from cartwise.functions.sizing import broadcast_if_small
-
     ba = broadcast_if_small(blocked_anchors.select(F.col("item").alias("anchor")).distinct(), limit)
     bt = broadcast_if_small(blocked_targets.select(F.col("item").alias("target")).distinct(), limit)
     return edges.join(ba, "anchor", "left_anti").join(bt, "target", "left_anti")

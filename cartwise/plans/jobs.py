@@ -1,25 +1,30 @@
 """The run's jobs as functions of a Spark session and a data folder.
 
 Each function reads the input tables under ``data_dir`` and returns the
-job's result as a lazy DataFrame.  Jobs that write outputs put them under
-the session's shared checkpoint folder (see
-:func:`cartwise.sources.files.job_dir`) and return what they wrote, read
-back.
+job's result as a DataFrame.  Jobs that write outputs put them under a folder
+that stays the same between sessions (see
+:func:`cartwise.sources.files.job_dir`), or under the one given, and return
+what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwise.config import RunConfig
+from cartwise.config import RunConfig, month_start, shift_years
 from cartwise.functions.columns import decode_shopper_key, encode_shopper_key
+from cartwise.operators import baskets
 from cartwise.operators import scoring as sc
+from cartwise.plans import backtest, daily
 from cartwise.sources import files
 from cartwise.sources.tables import table_path
 from cartwise.streaming import sales_streams as streams
-from cartwise.plans.run import ScoringRun
+from cartwise.plans.run import BusinessLists, ScoringRun
 
 # The membership used by the spot-check jobs unless another is given.
 SPOT_CHECK_MEMBER = 70000000001
@@ -219,20 +224,70 @@ def refresh_side_inputs(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     run = _run(spark, data_dir)
     base = out_dir or files.job_dir(spark, f"side_inputs/{run.cfg.run_date.isoformat()}", data_dir)
-    steps = [
-        ("item_taxonomy", lambda: run.item_taxonomy),
-        ("similarity_slice", lambda: run.similarity_slice),
-        ("target_vocabulary", lambda: spark.read.parquet(f"{base}/similarity_slice").select("target").distinct()),
-        ("monthly_subcat_profile", lambda: run.monthly_subcat_profile),
-        ("weekday_profile", lambda: run.weekday_profile),
-    ]
-    for name, build in steps:
-        path = f"{base}/{name}"
-        if not files.output_exists(spark, path):
-            files.replace_output(build(), path)
+    daily.side_inputs(run, base)
     return spark.read.parquet(f"{base}/target_vocabulary")
 
 
+def card_preference_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each card's preference lists and return them as written."""
+    path = out_dir or files.job_dir(spark, "card_preference_lists", data_dir)
+    with _run(spark, data_dir) as run:
+        files.replace_output(run.card_preference_lists, path)
+    return spark.read.parquet(path)
+
+
+def daily_recommendation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Do a whole recommendation day and count what each of its outputs holds."""
+    with _run(spark, data_dir) as run:
+        return daily.run_day(run, out_dir or files.job_dir(spark, f"daily/{run.cfg.run_date.isoformat()}", data_dir))
+
+
+def supplied_list_feeds(spark: SparkSession, data_dir: str, damped: str, scope: str, blocked_anchors: str,
+                        blocked_targets: str) -> DataFrame:
+    """Both membership feeds of a campaign, stacked, with the caller's lists in place of the defaults.
+
+    Each list is a text file with one code or item per line.
+    """
+    run = ScoringRun(spark, data_dir, lists=BusinessLists(
+        damped=files.read_list(spark, damped, "code string"), scope=files.read_list(spark, scope, "subcat string"),
+        blocked_anchors=files.read_list(spark, blocked_anchors, "item bigint"),
+        blocked_targets=files.read_list(spark, blocked_targets, "item bigint")))
+    return run.member_feed_rows.select(F.lit("subcat").alias("feed"), "*").unionByName(
+        run.item_feed_rows.select(F.lit("item").alias("feed"), "*"))
+
+
+# Inputs that the scoring jobs read, built from sales ---------------------------
+
+def build_similarity_snapshot(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write a year's co-purchase similarity as a snapshot of the similarity table, and return it."""
+    run = _run(spark, data_dir)
+    keys = run.keep(baskets.basket_keys(run.clean_store_sales, run.clean_online_sales, run.taxonomy_side,
+                                        run.cfg.train_start, run.cfg.as_of))
+    path = table or files.job_dir(spark, "basket_similarity", data_dir)
+    written = files.publish_partition(baskets.basket_similarity(keys), path, "ds", run.cfg.as_of.isoformat())
+    run.close()
+    return written.drop("ds")
+
+
+def build_calendar_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly and weekday factors from the twelve whole months before the run date."""
+    run = _run(spark, data_dir)
+    month = month_start(run.cfg.run_date)
+    return baskets.calendar_factors(baskets.basket_keys(
+        run.clean_store_sales, run.clean_online_sales, run.taxonomy_side, shift_years(month, -1), month - dt.timedelta(days=1)))
+
+
+def backtest_scoring_methods(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """Compare the scoring methods on the purchases of the month from ``run_date``.
+
+    The catalog and the similarity snapshot are those of the day before.
+    """
+    eve = run_date - dt.timedelta(days=1)
+    run = ScoringRun(spark, data_dir, RunConfig(run_date=run_date, catalog_ds=eve, similarity_ds=eve))
+    last = run_date.replace(day=calendar.monthrange(run_date.year, run_date.month)[1])
+    return backtest.compare_methods(run, last)
+
+
 # Streaming ------------------------------------------------------------------
 
 def _stream_paths(data_dir: str):
@@ -242,7 +297,7 @@ def _stream_paths(data_dir: str):
 
 def stream_member_subcat_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    base = files.job_dir(spark, "stream_member_subcat_affinity", data_dir, fresh=True)
+    base = files.job_dir(spark, "stream_member_subcat_affinity", data_dir)
     store, online = _stream_paths(data_dir)
     return streams.stream_member_subcat_affinity(
         spark, store, online, run.t.item_master, run.t.memberships, run.t.cards, f"{base}/affinity",
@@ -252,7 +307,7 @@ def stream_member_subcat_affinity(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_club_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    base = files.job_dir(spark, "stream_club_item_popularity", data_dir, fresh=True)
+    base = files.job_dir(spark, "stream_club_item_popularity", data_dir)
     store, online = _stream_paths(data_dir)
     return streams.stream_club_item_popularity(spark, store, online, run.t.item_master, f"{base}/popularity",
                                                f"{base}/checkpoint", run.cfg)
@@ -260,7 +315,7 @@ def stream_club_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    base = files.job_dir(spark, "stream_daily_visits", data_dir, fresh=True)
+    base = files.job_dir(spark, "stream_daily_visits", data_dir)
     store, online = _stream_paths(data_dir)
     return streams.stream_daily_visits(spark, store, online, run.t.item_master, f"{base}/visits",
                                        f"{base}/checkpoint", run.cfg)
@@ -271,41 +326,28 @@ def stream_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_member_scoring(spark: SparkSession, data_dir: str, member: int = SPOT_CHECK_MEMBER) -> DataFrame:
     """Replay one membership through every item scoring stage, one row per stage row.
 
-    Columns: stage, member, card, created, anchor, target, value.  Deciles
-    are taken over all shoppers first, so the replay shows the values the
-    full run uses; every later stage keeps only this membership's rows.
+    Columns: stage, member, card, created, anchor, target, value.  The affinities
+    and deciles are the run's own, and the stages after them are the steps of
+    the scorer, taken over this membership's history alone.
     """
     run = _run(spark, data_dir)
     mine = F.col("member") == F.lit(member)
-    cols = ["stage", "member", "card", "created", "anchor", "target", "value"]
-    null_l = F.lit(None).cast("bigint")
+    none = F.lit(None).cast("bigint")
 
     def stage(name, df, anchor, target, value):
-        return df.where(mine).select(F.lit(name).alias("stage"), "member", "card", "created",
-                                     anchor.alias("anchor"), target.alias("target"), value.alias("value"))
-
-    affinity = run.member_item_affinity
-    deciles = run.member_item_deciles
-    hist = deciles.where(mine).select("member", "card", "created", F.col("item").alias("anchor"),
-                                      F.col("decile").alias("a"))
-    edges = run.anchor_seasonality_edges
-    cands = hist.join(edges, "anchor", "inner").withColumn("v", F.col("a") * F.col("w"))
-    best = cands.groupBy("member", "card", "created", "target").agg(F.max("v").alias("score"))
-    breadth = sc.category_breadth(affinity.where(mine), run.item_taxonomy)
-    boosted = sc.boost_by_category(best, run.item_taxonomy, breadth)
-    final = sc.exclude_purchased(boosted, deciles.where(mine), "item")
-    parts = [
-        stage("affinity", affinity, F.col("item"), null_l, F.col("affinity")),
-        stage("decile", deciles, F.col("item"), null_l, F.col("decile")),
-        stage("candidate", cands, F.col("anchor"), F.col("target"), F.col("v")),
-        stage("best_neighbour_score", best, null_l, F.col("target"), F.col("score")),
-        stage("category_boost", boosted, null_l, F.col("target"), F.col("score")),
-        stage("purchases_removed", final, null_l, F.col("target"), F.col("score")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*cols)
+        return df.select(F.lit(name).alias("stage"), "member", "card", "created", anchor.alias("anchor"),
+                         target.alias("target"), F.col(value).alias("value"))
+
+    affinity, deciles = run.member_item_affinity.where(mine), run.member_item_deciles.where(mine)
+    breadth = sc.category_breadth(affinity, run.taxonomy_side)
+    out = stage("affinity", affinity, F.col("item"), none, "affinity").unionByName(
+        stage("decile", deciles, F.col("item"), none, "decile"))
+    for edges in run.item_scoring_edges:
+        for name, df in sc.item_score_steps(sc.history(deciles, "item"), edges, run.taxonomy_side, breadth).items():
+            fanned = name == "candidate"
+            out = out.unionByName(stage(name, df, F.col("anchor") if fanned else none, F.col("target"),
+                                        "v" if fanned else "score"))
+    return out
 
 
 # Pipelines ------------------------------------------------------------------

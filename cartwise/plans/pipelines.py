@@ -30,7 +30,7 @@ class FeedRun(ScoringRun):
         short = feeds.shortlist(self.item_cardholder_scores.withColumnRenamed("item", "subcat"),
                                 self.cfg.shortlist_size).withColumnRenamed("subcat", "item")
         return feeds.feed_rows(short, self.item_catalog, self.weekday_profile, self.cfg.per_category_cap,
-                               self.cfg.feed_length, "item")
+                               self.cfg.feed_length, "item", self.cfg.broadcast_row_limit)
 
 
 def _publish(run: ScoringRun, docs: DataFrame, out_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cartwise.operators import preferences as prefs
 from cartwise.operators import scoring as sc
 from cartwise.operators import shoppers as shop
 from cartwise.plans.run import ScoringRun
-from cartwise.sources.files import materialize, replace_output
+from cartwise.sources.files import replace_output
 
 
 def roster_card_rows(roster: DataFrame) -> DataFrame:
@@ -27,26 +27,26 @@ def attribute_by_roster(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
 
 
 def roster_subcat_affinity(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
-    return materialize(aff.decayed_affinity(attribute_by_roster(run, roster_cards), "subcat", run.cfg.as_of,
+    return run.keep(aff.decayed_affinity(attribute_by_roster(run, roster_cards), "subcat", run.cfg.as_of,
                                             run.cfg.tau_days))
 
 
 def roster_item_affinity(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
     visits = shop.attribute_by_roster(run.item_visits, roster_cards, "item")
-    return materialize(aff.decayed_affinity(visits, "item", run.cfg.as_of, run.cfg.tau_days))
+    return run.keep(aff.decayed_affinity(visits, "item", run.cfg.as_of, run.cfg.tau_days))
 
 
 def roster_subcat_scores(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
     """Scaled subcategory scores of the roster's primary cards."""
     cfg = run.cfg
-    deciles = materialize(aff.quantile_normalise(roster_subcat_affinity(run, roster_cards), "subcat",
-                                                 cfg.n_quantiles, materialize=materialize))
+    deciles = run.keep(aff.quantile_normalise(roster_subcat_affinity(run, roster_cards), "subcat",
+                                                 cfg.n_quantiles, materialize=run.keep))
     scores = sc.subcat_scores(deciles, run.scoring_edges, run.target_seasonality_factor,
-                              cfg.member_threshold, None, with_anchor=False)
+                              cfg.member_threshold, with_anchor=False, limit=cfg.broadcast_row_limit)
     attributed = prefs.attribute_visits_by_roster(run.reminder_visits, roster_cards)
     lapsed = prefs.lapsed_codes(prefs.purchase_totals(attributed, cfg.train_start))
     boosted = sc.boost_reminders(scores, lapsed, cfg.reminder_bonus)
-    return sc.scale_scores(materialize(sc.scope_scores(boosted, run.scope)), cfg.score_ceiling).select(
+    return sc.scale_scores(run.keep(sc.scope_scores(boosted, run.scope)), cfg.score_ceiling).select(
         *SHOPPER, "subcat", "score"
     )
 
@@ -54,9 +54,9 @@ def roster_subcat_scores(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
 def roster_item_scores(run: ScoringRun, roster_cards: DataFrame) -> DataFrame:
     """Item scores of the roster's primary cards, purchases removed."""
     affinity = roster_item_affinity(run, roster_cards)
-    deciles = materialize(aff.quantile_normalise(affinity, "item", run.cfg.n_quantiles, materialize=materialize))
-    breadth = sc.category_breadth(affinity, run.item_taxonomy)
-    return sc.item_scores(deciles, run.item_scoring_edges, run.item_taxonomy, breadth, None)
+    deciles = run.keep(aff.quantile_normalise(affinity, "item", run.cfg.n_quantiles, materialize=run.keep))
+    breadth = sc.category_breadth(affinity, run.taxonomy_side)
+    return sc.item_scores(deciles, run.item_scoring_edges, run.taxonomy_side, breadth)
 
 
 def score_roster_subcat(run: ScoringRun, roster_cards: DataFrame, out_path: str) -> DataFrame:

@@ -1,13 +1,16 @@
-"""One scoring run: every stage of the pipelines as a lazily built DataFrame.
+"""One scoring run: every stage of the pipelines as a cached property.
 
 A :class:`ScoringRun` binds the input tables of one data folder to a
-:class:`~cartwise.config.RunConfig`.  Each stage is a cached property, so
-stages that feed several outputs are planned once and Spark reuses their
-exchanges; nothing executes until an output is written or collected.
+:class:`~cartwise.config.RunConfig`.  A stage is planned when it is first asked
+for, and outputs share it.  Stages that are read more than once are written
+then, so asking for a feed already runs the work before them; what follows
+them runs when an output is written or collected.  ``close()`` deletes the
+written stages; a run is also a context manager that does so.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartwise.config import RunConfig
 from cartwise.functions.columns import SHOPPER, code_prefix
-from cartwise.functions.sizing import broadcast_if, row_count_at_most
+from cartwise.functions.sizing import broadcast_if, broadcast_parts, row_count_at_most
 from cartwise.operators import affinity as aff
 from cartwise.operators import assortment as asm
 from cartwise.operators import feeds
@@ -26,16 +29,41 @@ from cartwise.operators import scoring as sc
 from cartwise.operators import seasonality as season
 from cartwise.operators import shoppers as shop
 from cartwise.operators import similarity as sim
-from cartwise.sources.files import materialize
+from cartwise.sources.files import Stages
 from cartwise.sources.tables import Tables
 
 
+@dataclass(frozen=True)
+class BusinessLists:
+    """A caller's own lists, each in place of a default; repeated and unknown entries change nothing."""
+
+    damped: DataFrame | None = None  # code: its similarity as a target is damped
+    scope: DataFrame | None = None  # subcat: may be recommended
+    blocked_anchors: DataFrame | None = None  # item: recommends nothing
+    blocked_targets: DataFrame | None = None  # item: isn't recommended for another item
+
+
 class ScoringRun:
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: RunConfig | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: RunConfig | None = None,
+                 lists: BusinessLists | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg or RunConfig()
+        self.lists = lists or BusinessLists()
         self.t = Tables(spark, data_dir)
+        self.stages = Stages(spark)
+        self.keep = self.stages.keep
+        # Joins on the shopper key then use the scores' partitioning by membership, and only the other side moves.
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+    def close(self) -> None:
+        self.stages.close()
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.close()
 
     # Sales ---------------------------------------------------------------
 
@@ -60,13 +88,19 @@ class ScoringRun:
     def item_taxonomy(self) -> DataFrame:
         return sales.item_taxonomy(self.t.item_master, self.cfg.catalog_ds)
 
+    @cached_property
+    def taxonomy_side(self) -> DataFrame:
+        """The taxonomy as a join side: sent to the sales lines if it is small enough, so that they stay where they are."""
+        kept = self.keep(self.item_taxonomy)
+        return broadcast_if(kept, row_count_at_most(kept, self.cfg.broadcast_row_limit))
+
     @cached_property
     def item_catalog(self) -> DataFrame:
         return asm.item_catalog(self.t.item_master, self.cfg.catalog_ds)
 
     @cached_property
     def reclassify_sales(self) -> DataFrame:
-        return sales.reclassify_sales(self.clean_store_sales, self.clean_online_sales, self.item_taxonomy)
+        return sales.reclassify_sales(self.clean_store_sales, self.clean_online_sales, self.taxonomy_side)
 
     @cached_property
     def training_sales_subcat(self) -> DataFrame:
@@ -79,7 +113,7 @@ class ScoringRun:
 
     @cached_property
     def reminder_sales(self) -> DataFrame:
-        return sales.reminder_sales(self.unify_sales, self.item_taxonomy,
+        return sales.reminder_sales(self.unify_sales, self.taxonomy_side,
                                     (self.cfg.reminder_start, self.cfg.as_of), self.cfg.same_period)
 
     @cached_property
@@ -88,7 +122,7 @@ class ScoringRun:
 
     @cached_property
     def sales_filter_volume(self) -> DataFrame:
-        return sales.filter_volume(self.t.store_sales, self.t.online_sales, self.item_taxonomy,
+        return sales.filter_volume(self.t.store_sales, self.t.online_sales, self.taxonomy_side,
                                    self.cfg.train_start, self.cfg.as_of, self.cfg.non_merchandise)
 
     @cached_property
@@ -115,13 +149,16 @@ class ScoringRun:
     def active_members(self) -> DataFrame:
         return shop.active_members(self.eligible_primary_cards, self.cfg.active_statuses)
 
+    # The visits are what is left of the sales; each kind is written once, so
+    # membership and card outputs don't scan the sales again.
+
     @cached_property
     def subcat_visits(self) -> DataFrame:
-        return shop.distinct_visits(self.training_sales_subcat, "subcat")
+        return self.keep(shop.distinct_visits(self.training_sales_subcat, "subcat"))
 
     @cached_property
     def item_visits(self) -> DataFrame:
-        return shop.distinct_visits(self.training_sales_item, "item")
+        return self.keep(shop.distinct_visits(self.training_sales_item, "item"))
 
     @cached_property
     def attribute_to_membership(self) -> DataFrame:
@@ -143,13 +180,13 @@ class ScoringRun:
 
     # Affinities and deciles are each read several times (the decile histogram
     # and its join, the scoring fan-out and purchase removal), so they are
-    # written once to the checkpoint folder and read from there.
+    # written once.
 
     def _affinity(self, visits, key):
-        return materialize(aff.decayed_affinity(visits, key, self.cfg.as_of, self.cfg.tau_days))
+        return self.keep(aff.decayed_affinity(visits, key, self.cfg.as_of, self.cfg.tau_days))
 
     def _deciles(self, affinity, key):
-        return materialize(aff.quantile_normalise(affinity, key, self.cfg.n_quantiles, materialize=materialize))
+        return self.keep(aff.quantile_normalise(affinity, key, self.cfg.n_quantiles, materialize=self.keep))
 
     @cached_property
     def member_subcat_affinity(self) -> DataFrame:
@@ -198,26 +235,19 @@ class ScoringRun:
     @cached_property
     def similarity_slice(self) -> DataFrame:
         c = self.cfg
-        edges = sim.similarity_slice(self.t.subcat_similarity, c.similarity_ds, c.similarity_member_type,
-                                     c.similarity_weights, c.similarity_region, check_empty=False)
-        # One small job both fails an empty slice and bounds the edge tables for broadcasting.
-        n = edges.limit(c.broadcast_row_limit + 1).count()
-        if n == 0:
-            raise sim.EmptySliceError(f"similarity slice {c.similarity_ds} {c.similarity_region}/"
-                                      f"{c.similarity_member_type}/{c.similarity_weights} is empty")
-        self._slice_small = n <= c.broadcast_row_limit
-        return edges
+        return self.keep(sim.similarity_slice(self.t.subcat_similarity, c.similarity_ds, c.similarity_member_type,
+                                              c.similarity_weights, c.similarity_region))
 
     @cached_property
-    def scoring_edges(self) -> DataFrame:
-        """Rule-filtered edges, hinted for broadcast when the slice is proven small."""
-        edges = self.rule_filtered_edges
-        return broadcast_if(edges, self._slice_small)
+    def scoring_edges(self) -> list[DataFrame]:
+        """Rule-filtered edges in broadcast parts; the rules only take edges away."""
+        return broadcast_parts(self.rule_filtered_edges, "target", self.similarity_slice.count(),
+                               self.cfg.broadcast_row_limit)
 
     @cached_property
-    def item_scoring_edges(self) -> DataFrame:
-        edges = self.anchor_seasonality_edges
-        return broadcast_if(edges, row_count_at_most(edges, self.cfg.broadcast_row_limit))
+    def item_scoring_edges(self) -> list[DataFrame]:
+        edges = self.keep(self.anchor_seasonality_edges)
+        return broadcast_parts(edges, "target", edges.count(), self.cfg.broadcast_row_limit)
 
     @cached_property
     def target_vocabulary(self) -> DataFrame:
@@ -225,6 +255,8 @@ class ScoringRun:
 
     @cached_property
     def damped_codes(self) -> DataFrame:
+        if self.lists.damped is not None:
+            return self.lists.damped
         return sim.default_damped_codes(self.similarity_slice, self.cfg.damped_categories)
 
     @cached_property
@@ -254,8 +286,9 @@ class ScoringRun:
 
     @cached_property
     def item_neighbours(self) -> DataFrame:
-        edges = sim.apply_blocklists(self.item_similarity_slice, self.blocked_items, self.blocked_items,
-                                     self.cfg.broadcast_row_limit)
+        anchors, targets = (self.blocked_items if own is None else own
+                            for own in (self.lists.blocked_anchors, self.lists.blocked_targets))
+        edges = sim.apply_blocklists(self.item_similarity_slice, anchors, targets, self.cfg.broadcast_row_limit)
         return sim.top_neighbours(edges, self.cfg.neighbours_k)
 
     @cached_property
@@ -271,12 +304,12 @@ class ScoringRun:
 
     def _subcat_scores(self, deciles, threshold, **kw) -> DataFrame:
         return sc.subcat_scores(deciles, self.scoring_edges, self.target_seasonality_factor, threshold,
-                                None, **kw)
+                                limit=self.cfg.broadcast_row_limit, **kw)
 
     @cached_property
     def expand_candidates(self) -> DataFrame:
         hist = sc.history(self.member_subcat_deciles, "subcat")
-        cands = sc.expand_candidates(hist, self.scoring_edges, None)
+        cands = sc.expand_candidates(hist, self.scoring_edges)
         return cands.select(*SHOPPER, "anchor", "target", "v")
 
     @cached_property
@@ -323,7 +356,7 @@ class ScoringRun:
 
     @cached_property
     def reminder_visits(self) -> DataFrame:
-        return prefs.card_day_visits(self.reminder_sales)
+        return self.keep(prefs.card_day_visits(self.reminder_sales))
 
     @cached_property
     def purchase_totals(self) -> DataFrame:
@@ -335,6 +368,10 @@ class ScoringRun:
         attributed = prefs.attribute_visits(self.reminder_visits, self.card_directory, on_member_only=False)
         return prefs.purchase_totals(attributed, self.cfg.train_start)
 
+    @cached_property
+    def card_preference_lists(self) -> DataFrame:
+        return prefs.preference_lists(self.card_purchase_totals)
+
     @cached_property
     def preference_lists(self) -> DataFrame:
         return prefs.preference_lists(self.purchase_totals)
@@ -347,13 +384,15 @@ class ScoringRun:
 
     @cached_property
     def scope(self) -> DataFrame:
+        if self.lists.scope is not None:
+            return self.lists.scope
         v = self.target_vocabulary
         return v.where(~code_prefix(F.col("target")).isin(list(self.cfg.out_of_scope_categories))).select(
             F.col("target").alias("subcat")
         )
 
     # The reminder bonus drops the winning anchor, so the adjusted scores are
-    # computed without it: a hash aggregate instead of a window sort.
+    # computed without it.
 
     @cached_property
     def member_scores_for_adjustment(self) -> DataFrame:
@@ -370,17 +409,17 @@ class ScoringRun:
 
     @cached_property
     def scope_scores(self) -> DataFrame:
-        return sc.scope_scores(self.boost_reminders, self.scope)
+        return sc.scope_scores(self.boost_reminders, self.scope, self.cfg.broadcast_row_limit)
 
     @cached_property
     def adjusted_subcat_member_scores(self) -> DataFrame:
-        return sc.scale_scores(materialize(self.scope_scores), self.cfg.score_ceiling)
+        return sc.scale_scores(self.keep(self.scope_scores), self.cfg.score_ceiling)
 
     @cached_property
     def adjusted_subcat_cardholder_scores(self) -> DataFrame:
         boosted = sc.boost_reminders(self.cardholder_scores_for_adjustment,
                                      prefs.lapsed_codes(self.card_purchase_totals), self.cfg.reminder_bonus)
-        return sc.scale_scores(materialize(sc.scope_scores(boosted, self.scope)), self.cfg.score_ceiling)
+        return sc.scale_scores(self.keep(sc.scope_scores(boosted, self.scope, self.cfg.broadcast_row_limit)), self.cfg.score_ceiling)
 
     @cached_property
     def active_member_scores(self) -> DataFrame:
@@ -409,7 +448,7 @@ class ScoringRun:
 
     @cached_property
     def club_item_popularity(self) -> DataFrame:
-        return asm.club_item_popularity(self.credit_online_to_clubs, self.item_taxonomy,
+        return asm.club_item_popularity(self.credit_online_to_clubs, self.taxonomy_side,
                                         self.cfg.train_start, self.cfg.as_of)
 
     @cached_property
@@ -422,7 +461,7 @@ class ScoringRun:
 
     @cached_property
     def best_available_item(self) -> DataFrame:
-        return asm.best_available_item(self.rank_club_items, self.club_availability)
+        return self.keep(asm.best_available_item(self.rank_club_items, self.club_availability))
 
     # Feeds ---------------------------------------------------------------
 
@@ -433,7 +472,7 @@ class ScoringRun:
     @cached_property
     def assign_club_item(self) -> DataFrame:
         return feeds.assign_club_item(self.adjusted_subcat_member_scores, self.member_directory,
-                                      self.best_available_item)
+                                      self.best_available_item, self.cfg.broadcast_row_limit)
 
     @cached_property
     def expand_club_items(self) -> DataFrame:
@@ -443,23 +482,24 @@ class ScoringRun:
     @cached_property
     def member_feed_rows(self) -> DataFrame:
         return feeds.feed_rows(self.assign_club_item, self.item_catalog, self.weekday_profile,
-                               self.cfg.per_category_cap, self.cfg.feed_length, "subcat")
+                               self.cfg.per_category_cap, self.cfg.feed_length, "subcat", self.cfg.broadcast_row_limit)
 
     @cached_property
     def cardholder_feed_rows(self) -> DataFrame:
-        assigned = feeds.assign_club_item(self.shortlist, self.card_directory, self.best_available_item)
+        assigned = feeds.assign_club_item(self.shortlist, self.card_directory, self.best_available_item,
+                                          self.cfg.broadcast_row_limit)
         return feeds.feed_rows(assigned, self.item_catalog, self.weekday_profile,
-                               self.cfg.per_category_cap, self.cfg.feed_length, "subcat")
+                               self.cfg.per_category_cap, self.cfg.feed_length, "subcat", self.cfg.broadcast_row_limit)
 
     # Item grain ----------------------------------------------------------
 
     @cached_property
     def category_breadth(self) -> DataFrame:
-        return sc.category_breadth(self.member_item_affinity, self.item_taxonomy)
+        return sc.category_breadth(self.member_item_affinity, self.taxonomy_side)
 
     def _item_scores(self, affinity, deciles) -> DataFrame:
-        breadth = sc.category_breadth(affinity, self.item_taxonomy)
-        return sc.item_scores(deciles, self.item_scoring_edges, self.item_taxonomy, breadth, None)
+        breadth = sc.category_breadth(affinity, self.taxonomy_side)
+        return sc.item_scores(deciles, self.item_scoring_edges, self.taxonomy_side, breadth)
 
     @cached_property
     def item_member_scores(self) -> DataFrame:
@@ -473,7 +513,7 @@ class ScoringRun:
     def item_feed_rows(self) -> DataFrame:
         recs = self.item_member_scores
         return feeds.feed_rows(recs, self.item_catalog, self.weekday_profile,
-                               self.cfg.per_category_cap, self.cfg.feed_length, "item")
+                               self.cfg.per_category_cap, self.cfg.feed_length, "item", self.cfg.broadcast_row_limit)
 
     # Inspection ----------------------------------------------------------
 

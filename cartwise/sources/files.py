@@ -16,16 +16,18 @@ CTRL_A = "\x01"
 
 # Run folders ---------------------------------------------------------------
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for job outputs and stream progress.
+def output_root(spark: SparkSession) -> str:
+    """The shared folder that outputs and stream progress stay in between sessions.
 
-    Taken from ``spark.checkpoint.dir``.  Only a local session without the
-    setting gets a fresh temporary folder of its own, which is then set as
-    the session's checkpoint folder.
+    This is the setting ``spark.checkpoint.dir``, or the folder given to
+    ``setCheckpointDir``.  Only a local session with neither gets a fresh
+    temporary folder, which then serves as its checkpoint folder too.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not base and sc.getCheckpointDir():
+        # Each application gets a subfolder with a new name below the folder that was set.
+        base = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
@@ -35,23 +37,50 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def shared_dir(spark: SparkSession) -> str:
+    """The application's own shared folder, for intermediate results."""
+    output_root(spark)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
 
-    Used where a result is read twice (a global maximum and the rows it
-    scales), so the work before it runs once, and a lost executor costs a
-    re-read rather than a recomputation of the whole lineage.
+class Stages:
+    """Intermediate results of one run, written as Parquet and deleted with it.
+
+    What comes after a stage reads only the columns and rows it needs, and a
+    lost executor costs a re-read, not a recomputation.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder: str | None = None
+        self.count = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and continue from the written copy."""
+        if self.folder is None:
+            self.folder = f"{shared_dir(self.spark)}/stages/{uuid.uuid4().hex}"
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def close(self) -> None:
+        """Delete the written copies; results that still read them can't be used any more."""
+        if self.folder is not None:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.folder = None
 
-def job_dir(spark: SparkSession, job: str, data_dir: str, fresh: bool = False) -> str:
-    """A folder for one job's outputs over one data folder; stable across reruns unless ``fresh``."""
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:12]
-    if fresh:
-        tag = f"{tag}-{uuid.uuid4().hex[:8]}"
-    return f"{shared_dir(spark)}/cartwise/{job}/{tag}"
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once and continue from the copy, which lasts as long as the application's shared folder."""
+    return Stages(df.sparkSession).keep(df)
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of one job's outputs over one data folder: the same in every session."""
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return f"{output_root(spark)}/cartwise/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, place.rstrip('/')).hex[:12]}"
 
 
 def output_exists(spark: SparkSession, path: str) -> bool:
@@ -110,12 +139,12 @@ def ingest_delimited(spark: SparkSession, path: str, schema: T.StructType, table
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = CTRL_A, compression: str | None = "gzip") -> None:
-    """Headerless, unquoted delimited text; nulls are empty fields; dates are YYYY-MM-DD."""
+    """Headerless, unquoted delimited text; nulls are empty fields; dates are YYYY-MM-DD; spaces stay."""
     writer = df.write.mode("overwrite").option("sep", sep).option("header", False).option(
         "quote", "\u0000"
     ).option("escape", "\u0000").option("nullValue", "").option("emptyValue", "").option(
         "dateFormat", "yyyy-MM-dd"
-    )
+    ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -128,6 +157,13 @@ def read_delimited_output(spark: SparkSession, path: str, schema: T.StructType,
     )
 
 
+def read_list(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The distinct entries of a text file with one per line; ``column`` is their name and type."""
+    name, kind = column.split()
+    entry = F.trim("value")
+    return spark.read.text(path).where(entry != "").select(entry.cast(kind).alias(name)).distinct()
+
+
 # JSON feeds ----------------------------------------------------------------
 
 def write_json_feed(df: DataFrame, path: str) -> None:
@@ -164,11 +200,9 @@ def read_latest_snapshot(df: DataFrame, column: str, table_name: str, manifest:
 def publish_partition(df: DataFrame, path: str, column: str, value: str) -> DataFrame:
     """Write ``df`` as partition ``column = value`` of a table, keeping other partitions.
 
-    Dynamic partition overwrite replaces only that partition, so a rerun
-    gives the same table.  Returns that partition as read back.
+    The partition's own folder is overwritten, so a rerun gives the same table,
+    also when it has no rows.  Returns that partition as read back.
     """
-    spark = df.sparkSession
-    tagged = df.withColumn(column, F.lit(value))
-    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    df.write.mode("overwrite").parquet(f"{path}/{column}={value}")
     schema = T.StructType(df.schema.fields + [T.StructField(column, T.StringType(), True)])
-    return spark.read.schema(schema).parquet(path).where(F.col(column) == F.lit(value))
+    return df.sparkSession.read.schema(schema).parquet(path).where(F.col(column) == F.lit(value))

@@ -139,7 +139,7 @@ def _scoring_inputs(spark):
 ])
 def test_scoring_methods(spark, method, expected):
     deciles, edges, factors, codes = _scoring_inputs(spark)
-    out = sc.subcat_scores(deciles, edges, factors, 1e-12, 1000, method=method, slice_code_set=codes)
+    out = sc.subcat_scores(deciles, edges, factors, 1e-12, method=method, slice_code_set=codes)
     got = {r["subcat"]: (r["score"], r["anchor"] if "anchor" in out.columns else None) for r in out.collect()}
     assert set(got) == set(expected)
     for k, (score, anchor) in expected.items():
@@ -149,7 +149,7 @@ def test_scoring_methods(spark, method, expected):
 def test_seasonality_reminder_and_scaling(spark):
     deciles, edges, _, _ = _scoring_inputs(spark)
     factors = spark.createDataFrame([("C", 1.5)], "target string, factor double")
-    scores = sc.subcat_scores(deciles, edges, factors, 1e-12, 1000)
+    scores = sc.subcat_scores(deciles, edges, factors, 1e-12)
     lapsed = spark.createDataFrame([(1, 10, D(2000, 1, 1), "D")], f"{U}, subcat string")
     boosted = sc.boost_reminders(scores, lapsed, 0.2)
     got = dict(rows(boosted, "subcat", "score"))
@@ -175,7 +175,7 @@ def test_item_scores_with_neighbour_ties_seasonality_and_breadth(spark):
     taxonomy = spark.createDataFrame([(200, 7, 1), (300, 8, 1), (400, 7, 2), (100, 9, 9)],
                                      "item bigint, category int, subcategory int")
     breadth = spark.createDataFrame([(1, 10, D(2000, 1, 1), 7, 2)], f"{U}, category int, items bigint")
-    out = sc.item_scores(deciles, weighted, taxonomy, breadth, 1000)
+    out = sc.item_scores(deciles, weighted, taxonomy, breadth)
     assert dict(rows(out, "item", "score")) == {200: pytest.approx(2.4), 300: pytest.approx(0.8)}
 
 

@@ -123,6 +123,5 @@ def test_filter_volume_fails_when_nothing_survives_the_window(spark, small_dir):
     ok = sales.filter_volume(store, online, taxonomy, dt.date(2025, 7, 2), dt.date(2026, 7, 1)).collect()
     assert {r.channel for r in ok} == {"store", "online"}
     assert all(r.read_rows >= r.cleaned >= r.reclassified >= r.in_window for r in ok)
-    empty = sales.filter_volume(store, online, taxonomy, dt.date(1990, 1, 1), dt.date(1990, 1, 2))
-    with pytest.raises(Exception, match="no sales line survives"):
-        empty.collect()
+    with pytest.raises(sales.EmptyWindowError, match="no sales line survives"):
+        sales.filter_volume(store, online, taxonomy, dt.date(1990, 1, 1), dt.date(1990, 1, 2))

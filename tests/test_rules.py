@@ -126,13 +126,13 @@ def test_idf_options(spark):
     factors = spark.createDataFrame([("C", 1.0), ("D", 1.0)], "target string, factor double")
     codes = sim.slice_codes(e)
     best = {r.subcat: (r.score, r.anchor) for r in
-            sc.subcat_scores(deciles, e, factors, 1e-12, 100, method="idf_max", idf=idf).collect()}
+            sc.subcat_scores(deciles, e, factors, 1e-12, method="idf_max", idf=idf).collect()}
     assert best == {"C": (pytest.approx(0.8), "A")}
     mean = {r.subcat: r.score for r in
-            sc.subcat_scores(deciles, e, factors, 1e-12, 100, method="idf_mean", idf=idf,
+            sc.subcat_scores(deciles, e, factors, 1e-12, method="idf_mean", idf=idf,
                              slice_code_set=codes).collect()}
     assert mean == {"C": pytest.approx(0.4)}
-    by_target = {r.subcat: r.score for r in sc.subcat_scores(deciles, e, factors, 1e-12, 100,
+    by_target = {r.subcat: r.score for r in sc.subcat_scores(deciles, e, factors, 1e-12,
                                                              target_idf=idf).collect()}
     assert by_target == {"C": pytest.approx(0.2)}
 
