@@ -210,7 +210,7 @@ def category_breadth(affinity: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def boost_by_category(scores: DataFrame, taxonomy: DataFrame, breadth: DataFrame) -> DataFrame:
     """score * (1 + n), n the shopper's breadth in the target's category (0 when absent)."""
-    t = taxonomy.select(F.col("item").alias("target"), F.col("category").alias("_cat")).distinct()
+    t = taxonomy.select(F.col("item").alias("target"), F.col("category").alias("_cat"))
     b = breadth.select(
         F.col("member").alias("_m"), F.col("card").alias("_c"), F.col("created").alias("_cr"),
         F.col("category").alias("_bcat"), F.col("items").alias("_n"),

@@ -173,9 +173,9 @@ def shopper_key_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_flat_feed(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the active memberships' flat feed as gzipped Ctrl-A text and read it back."""
-    run = _run(spark, data_dir)
     path = out_path or files.job_dir(spark, "export_flat_feed", data_dir)
-    files.write_delimited(run.active_member_scores, path)
+    with _run(spark, data_dir) as run:
+        files.write_delimited(run.active_member_scores, path)
     schema = T.StructType([
         T.StructField("member", T.LongType()), T.StructField("created", T.DateType()),
         T.StructField("subcat", T.StringType()), T.StructField("score", T.DoubleType()),
@@ -185,9 +185,9 @@ def export_flat_feed(spark: SparkSession, data_dir: str, out_path: str | None =
 
 def publish_item_affinity_partition(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write membership item deciles as this run's partition of the affinity table."""
-    run = _run(spark, data_dir)
     path = table or files.job_dir(spark, "item_affinity", data_dir)
-    return files.publish_partition(run.member_item_deciles, path, "run_date", run.cfg.run_date.isoformat())
+    with _run(spark, data_dir) as run:
+        return files.publish_partition(run.member_item_deciles, path, "run_date", run.cfg.run_date.isoformat())
 
 
 def prepare_shoppers_and_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -199,18 +199,11 @@ def prepare_shoppers_and_stock(spark: SparkSession, data_dir: str, out_dir: str
     """
     from cartwise.operators.assortment import best_available_item as best
 
-    run = _run(spark, data_dir)
     base = out_dir or files.job_dir(spark, "prepare_shoppers_and_stock", data_dir)
-    outputs = {
-        "item_catalog": run.item_catalog,
-        "club_availability": run.club_availability,
-        "member_directory": run.member_directory,
-        "card_directory": run.card_directory,
-        "rank_club_items": run.rank_club_items,
-        "preference_lists": run.preference_lists,
-    }
-    for name, df in outputs.items():
-        files.replace_output(df, f"{base}/{name}")
+    with _run(spark, data_dir) as run:
+        for name in ("item_catalog", "club_availability", "member_directory", "card_directory", "rank_club_items",
+                     "preference_lists"):
+            files.replace_output(getattr(run, name), f"{base}/{name}")
     ranks = spark.read.parquet(f"{base}/rank_club_items")
     available = spark.read.parquet(f"{base}/club_availability")
     return best(ranks, available)
@@ -222,9 +215,9 @@ def refresh_side_inputs(spark: SparkSession, data_dir: str, out_dir: str | None
     An empty similarity slice stops the run before anything is scored.
     Returns the target vocabulary as written.
     """
-    run = _run(spark, data_dir)
-    base = out_dir or files.job_dir(spark, f"side_inputs/{run.cfg.run_date.isoformat()}", data_dir)
-    daily.side_inputs(run, base)
+    with _run(spark, data_dir) as run:
+        base = out_dir or files.job_dir(spark, f"side_inputs/{run.cfg.run_date.isoformat()}", data_dir)
+        daily.side_inputs(run, base)
     return spark.read.parquet(f"{base}/target_vocabulary")
 
 
@@ -260,13 +253,11 @@ def supplied_list_feeds(spark: SparkSession, data_dir: str, damped: str, scope:
 
 def build_similarity_snapshot(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write a year's co-purchase similarity as a snapshot of the similarity table, and return it."""
-    run = _run(spark, data_dir)
-    keys = run.keep(baskets.basket_keys(run.clean_store_sales, run.clean_online_sales, run.taxonomy_side,
-                                        run.cfg.train_start, run.cfg.as_of))
     path = table or files.job_dir(spark, "basket_similarity", data_dir)
-    written = files.publish_partition(baskets.basket_similarity(keys), path, "ds", run.cfg.as_of.isoformat())
-    run.close()
-    return written.drop("ds")
+    with _run(spark, data_dir) as run:
+        keys = run.keep(baskets.basket_keys(run.clean_store_sales, run.clean_online_sales, run.taxonomy_side,
+                                            run.cfg.train_start, run.cfg.as_of))
+        return files.publish_partition(baskets.basket_similarity(keys), path, "ds", run.cfg.as_of.isoformat()).drop("ds")
 
 
 def build_calendar_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,8 +347,8 @@ def _pipeline(name: str):
     def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
         from cartwise.plans import pipelines
 
-        run = pipelines.FeedRun(spark, data_dir)
-        return getattr(pipelines, name)(run, out_dir or files.job_dir(spark, name, data_dir))
+        with pipelines.FeedRun(spark, data_dir) as run:
+            return getattr(pipelines, name)(run, out_dir or files.job_dir(spark, name, data_dir))
 
     job.__name__ = name
     job.__doc__ = f"Run the ``{name}`` pipeline over ``data_dir`` and return its published documents."

@@ -603,6 +603,43 @@ SELECT member, card, created,
 FROM card_directory
 """
 
+BASKET_KEYS = f"""
+SELECT DISTINCT grain, key, basket, sale_date FROM (
+  SELECT g.grain, l.basket, l.sale_date,
+         CASE WHEN g.grain = 'item' THEN CAST(l.item AS VARCHAR)
+              WHEN {CODE_OK.format(c='t.category', s='t.subcategory')}
+              THEN {CODE.format(c='t.category', s='t.subcategory')} END AS key
+  FROM (SELECT 's' || visit AS basket, item, sale_date FROM clean_store_sales
+        UNION ALL SELECT 'o' || trim(order_id), item, sale_date FROM clean_online_sales) l
+  CROSS JOIN (VALUES ('item'), ('subcat')) AS g(grain)
+  LEFT JOIN item_taxonomy t ON l.item = t.item
+  WHERE l.sale_date BETWEEN DATE '{{start}}' AND DATE '{{end}}'
+) WHERE key IS NOT NULL
+"""
+
+BUILD_SIMILARITY_SNAPSHOT = """
+SELECT p.*, p.raw / sqrt(CAST(a.n AS DOUBLE) * t.n) AS cosine
+FROM (SELECT x.grain, x.key AS anchor, y.key AS target, count(DISTINCT x.basket) AS raw
+      FROM basket_keys_to_run_date x JOIN basket_keys_to_run_date y
+        ON x.grain = y.grain AND x.basket = y.basket AND x.key <> y.key
+      GROUP BY ALL) p
+JOIN (SELECT grain, key, count(DISTINCT basket) AS n FROM basket_keys_to_run_date GROUP BY ALL) a
+  ON a.grain = p.grain AND a.key = p.anchor
+JOIN (SELECT grain, key, count(DISTINCT basket) AS n FROM basket_keys_to_run_date GROUP BY ALL) t
+  ON t.grain = p.grain AND t.key = p.target
+"""
+
+BUILD_CALENDAR_FACTORS = """
+SELECT calendar, grain, key, period, visits,
+       CASE calendar WHEN 'month' THEN 12.0 ELSE 7.0 END * visits
+         / sum(visits) OVER (PARTITION BY calendar, grain, key) AS factor
+FROM (SELECT 'month' AS calendar, grain, key, month(sale_date) AS period, count(*) AS visits
+      FROM basket_keys_in_whole_months GROUP BY ALL
+      UNION ALL
+      SELECT 'weekday', grain, key, dayofweek(sale_date) + 1, count(*)
+      FROM basket_keys_in_whole_months WHERE grain = 'item' GROUP BY ALL)
+"""
+
 # name: (sql, stages it reads)
 STAGES: dict[str, tuple[str, tuple[str, ...]]] = {
     "clean_store_sales": (CLEAN_STORE_SALES, ()),
@@ -703,6 +740,14 @@ STAGES: dict[str, tuple[str, tuple[str, ...]]] = {
     "publish_item_affinity_partition": (PUBLISH_ITEM_AFFINITY_PARTITION, ("member_item_deciles",)),
     "sample_member_preferences": (SAMPLE_MEMBER_PREFERENCES, ("preference_lists", "member_directory")),
     "inspect_scores": (INSPECT_SCORES, ("adjusted_subcat_member_scores",)),
+    "card_preference_lists": (PREFERENCE_LISTS.replace("purchase_totals", "card_purchase_totals"),
+                              ("card_purchase_totals",)),
+    "basket_keys_to_run_date": (BASKET_KEYS.format(start="2025-07-02", end="2026-07-01"),
+                                ("clean_store_sales", "clean_online_sales", "item_taxonomy")),
+    "basket_keys_in_whole_months": (BASKET_KEYS.format(start="2025-07-01", end="2026-06-30"),
+                                    ("clean_store_sales", "clean_online_sales", "item_taxonomy")),
+    "build_similarity_snapshot": (BUILD_SIMILARITY_SNAPSHOT, ("basket_keys_to_run_date",)),
+    "build_calendar_factors": (BUILD_CALENDAR_FACTORS, ("basket_keys_in_whole_months",)),
     "shopper_key_roundtrip": (SHOPPER_KEY_ROUNDTRIP, ("card_directory",)),
 }
 
@@ -721,6 +766,7 @@ HELPERS = {
     "eligible_memberships", "cardholder_subcat_deciles", "member_item_deciles", "cardholder_item_deciles",
     "card_purchase_totals", "idf_weighted_deciles", "unthresholded_member_scores", "cardholder_boost",
     "cardholder_scope", "cardholder_assigned", "cardholder_category_breadth",
+    "basket_keys_to_run_date", "basket_keys_in_whole_months",
 }
 
 
