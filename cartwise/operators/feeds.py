@@ -18,6 +18,13 @@ FEED_COLUMNS = [*SHOPPER, "rank", "item", "description", "category", "subcategor
                 "product_id", "score", *WEEKDAYS]
 
 
+#: Schema of a published membership document.
+MEMBER_DOCUMENT = (
+    "membershipNumber string, recoItems array<struct<mdsFamId:bigint,itemDesc:string,categoryId:int,subCategoryId:int,"
+    "itemNbr:bigint,productId:string,relevanceScore:double,popupReason:string,weekRatio:struct<"
+    + ",".join(f"{d.capitalize()}:double" for d in WEEKDAYS) + ">>>")
+
+
 def shortlist(scores: DataFrame, k: int = 100) -> DataFrame:
     """The k best codes per shopper by score, ties by code."""
     w = Window.partitionBy(*SHOPPER).orderBy(F.col("score").desc(), F.col("subcat").asc())

@@ -20,6 +20,8 @@ from cartwise.config import RunConfig, month_start, shift_years
 from cartwise.functions.columns import decode_shopper_key, encode_shopper_key
 from cartwise.operators import baskets
 from cartwise.operators import scoring as sc
+from cartwise.operators.feeds import MEMBER_DOCUMENT, nest_cardholder_feed, nest_member_feed
+from cartwise.operators.inspection import sample_members
 from cartwise.plans import backtest, daily
 from cartwise.sources import files
 from cartwise.sources.tables import table_path
@@ -127,15 +129,11 @@ item_feed_rows = _stage("item_feed_rows")
 
 def member_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested JSON-ready document per membership: its ordered top-30 recommendations."""
-    from cartwise.operators.feeds import nest_member_feed
-
     return nest_member_feed(_run(spark, data_dir).member_feed_rows)
 
 
 def cardholder_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested document per membership holding each card's ordered recommendations."""
-    from cartwise.operators.feeds import nest_cardholder_feed
-
     return nest_cardholder_feed(_run(spark, data_dir).cardholder_feed_rows)
 
 
@@ -160,6 +158,24 @@ def sample_member_preferences(spark: SparkSession, data_dir: str, members: list[
     return run.sample_member_preferences(chosen)
 
 
+def sample_feed_documents(spark: SparkSession, data_dir: str, members: list[int] | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Look up chosen memberships in the published membership feed, which is published first if there is none.
+
+    By default: the spot-check membership, the ten smallest numbers in the feed,
+    and one number that belongs to no membership.
+    """
+    base = out_dir or files.job_dir(spark, "recommend_subcat_members", data_dir)
+    if not files.output_exists(spark, f"{base}/feed"):
+        recommend_subcat_members(spark, data_dir, base)
+    feed = files.read_json(spark, f"{base}/feed", MEMBER_DOCUMENT)
+    chosen = spark.createDataFrame([(m,) for m in members or (SPOT_CHECK_MEMBER, 1)], "member bigint")
+    if members is None:
+        number = F.col("membershipNumber").cast("bigint").alias("member")
+        chosen = chosen.unionByName(feed.select(number).orderBy("member").limit(10))
+    return sample_members(feed, chosen, "membershipNumber")
+
+
 def shopper_key_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card directory's shopper keys encoded as text and decoded back."""
     d = _run(spark, data_dir).card_directory.select("member", "card", "created")

@@ -171,7 +171,7 @@ def write_json_feed(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "gzip").option("ignoreNullFields", False).json(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
@@ -194,7 +194,7 @@ def read_latest_snapshot(df: DataFrame, column: str, table_name: str, manifest:
         ).select(F.col("partition_value").try_cast(df.schema[column].dataType).alias("_v"))
         has_named = named.select(F.count(F.lit(1))).scalar() > 0
         chosen = named.unionByName(newest.where(~has_named))
-    return df.join(F.broadcast(chosen.distinct()), F.col(column) == F.col("_v"), "left_semi")
+    return df.join(chosen.distinct(), F.col(column) == F.col("_v"), "left_semi")
 
 
 def publish_partition(df: DataFrame, path: str, column: str, value: str) -> DataFrame:
