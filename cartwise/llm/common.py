@@ -14,6 +14,9 @@ from cartwise.sources.files import shared_dir
 
 #: White space that separates words, as a regular expression class.
 SPACE = r"[\x20\x09-\x0D]"
+#: Terms that a task counts before it passes them on.
+MOST_TERMS = 400_000
+TEXTS_PER_BATCH = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +51,19 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def small_batches() -> None:
+    """Have tasks pass texts to Python a thousand at a time: those of a default batch can be too long for memory."""
+    conf, name = SparkSession.active().conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, str(TEXTS_PER_BATCH))
+
+
+def text_udf(returns: str) -> Callable:
+    """A pandas UDF over texts, in small batches."""
+    small_batches()
+    return F.pandas_udf(returns)
+
+
 def count_terms(texts: DataFrame, split: Callable, kind: str = "string", text: str = "text") -> DataFrame:
     """(term, n) over all of ``texts``, whose terms are what ``split`` lists for each; ``kind`` is their type.
 
@@ -59,11 +75,12 @@ def count_terms(texts: DataFrame, split: Callable, kind: str = "string", text: s
         for batch in batches:
             for each in batch["text"]:
                 counts.update(split(each))
-                if len(counts) > 1_000_000:
+                if len(counts) > MOST_TERMS:
                     yield pd.DataFrame({"term": [*counts], "n": [*counts.values()]})
                     counts.clear()
         yield pd.DataFrame({"term": [*counts], "n": [*counts.values()]})
 
+    small_batches()
     each = texts.select(F.col(text).alias("text")).mapInPandas(count, f"term {kind}, n bigint")
     return each.groupBy("term").agg(F.sum("n").alias("n"))
 

@@ -15,7 +15,7 @@ from cartwise.llm.common import in_fold, read_table, saved
 from cartwise.llm.embedding_links import link_embeddings
 from cartwise.llm.language_id import identify_language, learn_languages
 from cartwise.llm.quality_rules import MEASURES, apply_quality_rules
-from cartwise.llm.sentence_pieces import Pieces, decode_pieces, encode_text
+from cartwise.llm.sentence_pieces import Pieces, encode_text
 from cartwise.llm.simhash import near_duplicates
 from cartwise.llm.source_mixing import flattened_weights, mix_sources
 from cartwise.llm.suffix_tree_lm import context_counts, grow_tree, score_texts, word_counts
@@ -115,5 +115,5 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """
     pieces = Pieces.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_text(docs, pieces).select("doc_id", "piece_ids")
-    return decode_pieces(encoded, pieces).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")
+    encoded = encode_text(docs, pieces, decoded="decoded")
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.llm.common import text_udf
+
 UNKNOWN = "und"
 #: Labelled documents that the filters are learned from, about; more are thinned out by their key's hash.
 SAMPLE_DOCS = 20_000
@@ -115,7 +117,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
     four-byte grams that the language contains.
     """
 
-    @F.pandas_udf("lang_pred string, lang_score double")
+    @text_udf("lang_pred string, lang_score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([filters.predict(t) for t in texts], columns=["lang_pred", "lang_score"])
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cartwise.llm.common import saved
+from cartwise.llm.common import saved, text_udf
 from cartwise.llm.components import connected_components
 
 SEED = 42
@@ -44,7 +44,7 @@ def simhash(text: str | None, shingle_words: int = 3) -> int:
 def add_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 3) -> DataFrame:
     """``docs`` with the column fingerprint (bigint, the 64 bits as a signed number)."""
 
-    @F.pandas_udf("bigint")
+    @text_udf("bigint")
     def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([simhash(t, shingle_words) for t in texts], dtype=np.uint64).astype(np.int64)

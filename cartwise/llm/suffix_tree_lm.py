@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.llm.common import count_terms, most_frequent, saved
+from cartwise.llm.common import count_terms, most_frequent, saved, small_batches, text_udf
 
 #: Longest context, in bytes; with the next byte it must fit in eight.
 DEPTH = 4
@@ -83,6 +83,7 @@ def context_counts(texts: DataFrame, text: str = "text", depth: int = DEPTH, min
 
     ``n`` counts ``symbol`` after the context and ``total`` all symbols there.
     """
+    small_batches()
     each = texts.select(F.col(text).alias("text")).mapInPandas(_count_windows(depth), "window bigint, n bigint")
     level = saved(each.groupBy("window").agg(F.sum("n").alias("n")))
     symbols = level.agg(F.sum("n")).first()[0] or 0
@@ -197,7 +198,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree, text: str
     new = (size["once"] + 1) / (total + 2)
     drawn, spelled = (1 - new) * (1 - spelled) / max(total, 1), (1 - new) * spelled
 
-    @F.pandas_udf("n_tokens bigint, n_common bigint, common_base double, common_score double, "
+    @text_udf("n_tokens bigint, n_common bigint, common_base double, common_score double, "
                   "others array<binary>, others_spelled array<double>")
     def score(texts: pd.Series) -> pd.DataFrame:
         rows = []

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.llm.common import text_udf
+
 #: Hashed features, and so the largest number of weights.
 BUCKETS = 1 << 20
 #: Labelled documents that are learned from, about.
@@ -104,7 +106,7 @@ def toxicity_score(text: str | None, weights: np.ndarray) -> float:
 def score_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
     """``docs`` with the column toxicity, from 0 to 1, replacing one of that name.  Null texts score as empty ones."""
 
-    @F.pandas_udf("double")
+    @text_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([toxicity_score(t, weights) for t in texts], dtype=float)

@@ -181,6 +181,8 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, model_file):
     pieces = Pieces.load(model_file)
     for common in (1 << 18, 0):
         rows = decode_pieces(encode_text(docs, pieces, common=common), pieces).collect()
+        again = encode_text(docs, pieces, common=common, decoded="doc_text")
+        assert {r.doc_id: r.doc_text for r in again.collect()} == {r.doc_id: r.decoded for r in rows}
         assert {r.doc_id: r.piece_ids for r in rows} == {i: None if t is None else library.encode(t) for i, t in enumerate(texts)}
         assert {r.doc_id: r.decoded for r in rows} == dict(enumerate(texts))
     assert encode_text(docs.limit(0), pieces).count() == 0
