@@ -17,7 +17,7 @@ from cartwise.llm.language_id import identify_language, learn_languages
 from cartwise.llm.quality_rules import MEASURES, apply_quality_rules
 from cartwise.llm.sentence_pieces import Pieces, encode_text
 from cartwise.llm.simhash import near_duplicates
-from cartwise.llm.source_mixing import flattened_weights, mix_sources
+from cartwise.llm.source_mixing import mix_sources, source_weights
 from cartwise.llm.suffix_tree_lm import context_counts, grow_tree, score_texts, word_counts
 from cartwise.llm.toxicity import learn_toxicity, score_toxicity
 from cartwise.llm.url_filter import filter_urls
@@ -53,7 +53,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mixture whose weights are the square roots of the sources' sizes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, flattened_weights(docs))
+    return mix_sources(docs, source_weights(docs))
 
 
 def language_filters(spark: SparkSession, data_dir: str):

@@ -15,7 +15,7 @@ from cartwise.llm.common import read_table, saved
 from cartwise.llm.language_id import UNKNOWN, identify_language, learn_languages
 from cartwise.llm.sentence_pieces import Pieces, encode_text
 from cartwise.llm.simhash import keep_first_copies
-from cartwise.llm.source_mixing import flattened_weights, in_mixed_order, mix_sources
+from cartwise.llm.source_mixing import in_mixed_order, mix_sources, source_weights
 from cartwise.llm.toxicity import learn_toxicity, score_toxicity
 
 #: Share of a text's grams that its language must contain; noise and unknown languages have less.
@@ -50,7 +50,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in an order whose every prefix holds the sources in their target weights."""
-    placed = mix_sources(_packed(docs), flattened_weights(docs), source="doc.source", key="doc.doc_id")
+    placed = mix_sources(_packed(docs), source_weights(docs), source="doc.source", key="doc.doc_id")
     return in_mixed_order(placed).select("doc.*")
 
 

@@ -12,7 +12,7 @@ import pytest
 
 from cartwise.llm.chat_perspectives import END, rotate_perspectives
 from cartwise.llm.quality_rules import apply_quality_rules
-from cartwise.llm.source_mixing import flattened_weights, in_mixed_order, mix_sources, period_slots
+from cartwise.llm.source_mixing import flattened_weights, in_mixed_order, mix_sources, source_weights
 from cartwise.llm.url_filter import filter_urls
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -105,21 +105,18 @@ def test_long_conversations_come_in_parts(spark):
     assert out.count() == 20 and {r.n_turns for r in out.collect()} == {100}
 
 
-@pytest.mark.parametrize("weights", [[1.0], [1, 1], [5, 3, 1, 1], [0.001, 10, 3.3, 7.77], [*range(1, 40)]])
-def test_each_stream_stays_within_a_block_of_its_share(weights):
-    slots = period_slots(list(map(float, weights)), 200)
-    assert sorted(s for own in slots for s in own) == list(range(200))
-    for own in slots:
-        done = 0
-        for now in range(201):
-            assert abs(done - now * len(own) / 200) < 1
-            done += now in own
+def test_thousands_of_sources_each_keep_their_weight(spark):
+    docs = spark.range(24_000).selectExpr("id as doc_id", "case when id % 1200 > 0 then concat('s', id % 1200) end as source")
+    rows = in_mixed_order(mix_sources(docs, source_weights(docs), block_docs=4)).collect()
+    for n in (6000, 12_000, 18_000):  # 5, 10 and 15 documents of each source, null among them
+        seen = Counter(r.source for r in rows[:n])
+        assert len(seen) == 1200 and all(abs(c - n / 1200) <= 4 for c in seen.values())
 
 
 def test_mixing_keeps_all_rows_and_holds_the_weights(spark):
     docs = spark.range(9000).selectExpr(
         "id as doc_id", "case when id % 3 = 0 then 'hot' when id % 3 = 1 then concat('s', id % 7) end as source", "'t' as mix_slot")
-    mixed = mix_sources(docs, {"hot": 2.0, "s1": 1.0}, block_docs=10, period=100, other_weight=1.0)
+    mixed = mix_sources(docs, {"hot": 2.0, "s1": 1.0}, block_docs=10, other_weight=1.0)
     rows = in_mixed_order(mixed).collect()
     assert sorted(r.doc_id for r in rows) == list(range(9000))
     seen = Counter()
