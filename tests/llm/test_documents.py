@@ -8,11 +8,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cartwise.llm.chat_perspectives import END, rotate_perspectives
 from cartwise.llm.quality_rules import apply_quality_rules
-from cartwise.llm.source_mixing import flattened_weights, in_mixed_order, mix_sources, source_weights
+from cartwise.llm.source_mixing import block_order, flattened_weights, in_mixed_order, mix_sources, source_weights
 from cartwise.llm.url_filter import filter_urls
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -105,6 +106,31 @@ def test_long_conversations_come_in_parts(spark):
     assert out.count() == 20 and {r.n_turns for r in out.collect()} == {100}
 
 
+def ideal_counts(weights, sizes, passed):
+    """Documents of each stream after ``passed`` in all, when every stream flows by its weight until it runs out."""
+    counts, active = np.zeros(len(sizes)), np.ones(len(sizes), bool)
+    while passed > 1e-6 and active.any():
+        flow = np.where(active, weights, 0) / weights[active].sum()
+        step = min(passed, ((sizes - counts)[active] / flow[active]).min())
+        counts, passed = counts + flow * step, passed - step
+        active &= sizes - counts > 1e-6
+    return counts
+
+
+@pytest.mark.parametrize("weights", [[1.0], [1, 1], [5, 3, 1, 1], [0.001, 10, 3.3, 7.77], [*range(1, 40)], [1] * 20, [1] * 3000 + [900]])
+def test_each_stream_stays_within_a_block_of_its_target_weight(weights):
+    weights = np.array(weights, float)
+    for sizes in (np.full(len(weights), 400_000 // len(weights)), np.arange(len(weights)) * 37 % 1000 + 1):
+        seen, order = np.zeros(len(weights)), [*block_order(weights, sizes, 10)]
+        assert len({*order}) == len(order) == (-(-sizes // 10)).sum()
+        for n, (i, k) in enumerate(order):
+            assert seen[i] == 10 * k
+            seen[i] += min(10, sizes[i] - 10 * k)
+            if n % (len(order) // 50 + 1) == 0:
+                assert abs(seen - ideal_counts(weights, sizes, seen.sum())).max() <= 10 + 1e-3
+        assert (seen == sizes).all()
+
+
 def test_thousands_of_sources_each_keep_their_weight(spark):
     docs = spark.range(24_000).selectExpr("id as doc_id", "case when id % 1200 > 0 then concat('s', id % 1200) end as source")
     rows = in_mixed_order(mix_sources(docs, source_weights(docs), block_docs=4)).collect()
