@@ -7,8 +7,9 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cartwise.sources.files import shared_dir
 
@@ -36,6 +37,25 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_written_order(df: DataFrame, place: str) -> DataFrame:
+    """``df`` with each row's number in the order in which its Parquet files were written, in the column ``place``.
+
+    Spark reads files by size, so the order of rows alone is lost when a sorted
+    table has more than one.  A table that isn't read from files is numbered as it stands.
+    """
+    try:
+        rows = df.withColumns({"_file": df.metadataColumn("_metadata")["file_name"], "_row": df.metadataColumn("_metadata")["row_index"]})
+    except AnalysisException:
+        return df.withColumn(place, F.monotonically_increasing_id())
+    # part-<task>-<id>.c<file of the task>: both numbers can outgrow their leading zeros.
+    task, nth = (F.regexp_extract("_file", p, 1).try_cast("long") for p in (r"^part-(\d+)", r"[.-]c(\d+)\."))
+    files = rows.groupBy("_file").agg((F.max("_row") + 1).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(task, nth, "_file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("_file", F.coalesce(before, F.lit(0)).alias("_start"))  # one row a file
+    numbered = rows.join(F.broadcast(starts), "_file").withColumn(place, F.col("_start") + F.col("_row"))
+    return numbered.select(*[c for c in df.columns if c != place], place)
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """True for rows whose crc32 of ``key`` as text falls in ``fold`` of ``folds``; false for a null key."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))

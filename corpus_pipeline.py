@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm.common import read_table, saved
+from cartwise.llm.common import in_written_order, read_table, saved
 from cartwise.llm.language_id import UNKNOWN, identify_language, learn_languages
 from cartwise.llm.sentence_pieces import Pieces, encode_text
 from cartwise.llm.simhash import keep_first_copies
@@ -55,8 +55,12 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their SentencePiece ids, by the model in the folder that TOKENIZER_DIR names."""
-    return encode_text(docs, Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    """All documents with their SentencePiece ids, by the model in the folder that TOKENIZER_DIR names.
+
+    ``mix_slot`` is each document's number in the mixture, the order in which
+    the table was written; sort by it to train in that order.
+    """
+    return encode_text(in_written_order(docs, "mix_slot"), Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 
 STAGES = [

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from cartwise.llm.common import in_written_order
+from cartwise.llm.source_mixing import in_mixed_order, mix_sources, source_weights
 
 
 def test_stages_keep_the_columns_and_clean_documents(spark, small_dir):
@@ -25,3 +27,23 @@ def test_stages_take_odd_empty_and_clashing_tables(spark, odd_dir):
             out = stage(spark, table, odd_dir)
             assert {*out.columns} == {*table.columns}, name
             assert out.count() <= table.count(), name
+
+
+def test_written_documents_keep_their_place_in_the_mixture(spark, small_dir):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        out = corpus_pipeline.run(spark, small_dir)
+    finally:
+        spark.conf.unset(name)
+    assert len(out.inputFiles()) > 1
+    mixture = in_mixed_order(mix_sources(out.select("doc_id", "source"), source_weights(out))).collect()
+    placed = out.select("doc_id", "mix_slot").orderBy("mix_slot").collect()
+    assert [r.doc_id for r in placed] == [r.doc_id for r in mixture]
+    assert [r.mix_slot for r in placed] == [*range(len(placed))]
+
+
+def test_places_follow_the_numbers_of_files(spark, tmp_path):
+    spark.range(0, 3000, 1, 3).write.option("maxRecordsPerFile", 300).parquet(f"{tmp_path}/rows")
+    placed = in_written_order(spark.read.parquet(f"{tmp_path}/rows"), "place")
+    assert placed.where("place = id").count() == 3000
