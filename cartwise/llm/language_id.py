@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from cartwise.llm.common import text_udf
 
 UNKNOWN = "und"
-#: Labelled documents that the filters are learned from, about; more are thinned out by their key's hash.
+#: Documents of each language that the filters are learned from, about; more are thinned out by hash.
 SAMPLE_DOCS = 20_000
-#: Slots of the filter; each has one bit per language.
+#: Documents without a gram that are added to a language's own before its grams are taken from others.
+DOUBT_DOCS = 10
+#: Slots of the filter; each has one bit per language, in words of up to 64.
 SLOTS = 1 << 20
 #: Odd multipliers that spread a four-byte gram over the slots, one for each hash.
 SPREAD = (0x9E3779B1, 0x85EBCA77)
@@ -37,9 +39,15 @@ def gram_slots(grams: np.ndarray) -> list[np.ndarray]:
     return [(grams * np.uint32(m)) >> shift for m in SPREAD]
 
 
+def _bit_counts(words: Iterable[np.ndarray], languages: int) -> list[int]:
+    """How many entries have each language's bit."""
+    return [np.count_nonzero(word & word.dtype.type(1 << i))
+            for n, word in enumerate(words) for i in range(min(64, languages - 64 * n))]
+
+
 @dataclass
 class LanguageFilters:
-    """``slots[i]`` has bit ``l`` set when a gram of ``languages[l]`` falls in slot ``i``.
+    """``slots[l // 64, i]`` has bit ``l % 64`` set when a gram of ``languages[l]`` falls in slot ``i``.
 
     The grams' bits of all languages are read at once: the AND of a gram's slots
     is the set of languages that contain it, but for false positives.
@@ -57,9 +65,8 @@ class LanguageFilters:
         found, total = np.zeros(len(self.languages)), 0
         for grams in text_grams(text):
             first, second = gram_slots(grams)
-            held = self.slots[first] & self.slots[second]
-            total += len(held)
-            found += [np.count_nonzero(held & self.slots.dtype.type(1 << i)) for i in range(len(self.languages))]
+            total += len(first)
+            found += _bit_counts((word[first] & word[second] for word in self.slots), len(self.languages))
         real = (found - total * self.by_chance) / np.maximum(1 - self.by_chance, 1e-9)
         best = int(np.argmax(real))
         return self.languages[best], float(np.clip(real[best] / total, 0, 1))
@@ -80,33 +87,44 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     A language contains a gram that is in at least ``min_share`` of its
     documents, and in ``min_relative`` times as large a share as in any other
-    language; that keeps quoted foreign phrases out.  At most 63 languages.
+    language; that keeps quoted foreign phrases out.  The other's share counts for
+    less if it has few documents, so that one of them can't take grams away.
+    Of each language, about ``sample_docs`` documents are read, or all it has.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"), F.xxhash64(key).alias("_h"))
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"), F.col(key).alias("_key"))
     rows = rows.where("text is not null and lang is not null")
-    everything = rows.count()
-    if everything > sample_docs:
-        rows = rows.where(F.pmod("_h", F.lit(1 << 20)) < int((1 << 20) * sample_docs / everything))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
+
+    def by_language() -> dict[str, int]:
+        return {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
+
+    sizes = by_language()
     languages = [*sizes]
-    if len(languages) > 63:
-        raise ValueError("at most 63 languages fit the filter")
-    width = next(w for w in (8, 16, 32, 64) if len(languages) <= w)
-    slots = np.zeros(SLOTS, f"u{width // 8}")
+    large = {name: int((1 << 20) * sample_docs / n) for name, n in sizes.items() if n > sample_docs}
+    if large:
+        kept = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
+        drawn = F.pmod(F.xxhash64("_key", "text"), F.lit(1 << 20)) < F.try_element_at(kept, F.col("lang"))
+        rows = rows.where(F.coalesce(drawn, F.lit(True)))
+        sizes = by_language()
+    width = next(w for w in (8, 16, 32, 64) if len(languages) <= w or w == 64)
+    slots = np.zeros((-(-len(languages) // 64), SLOTS), f"u{width // 8}")
     if languages:
         counts = rows.select("lang", "text").mapInPandas(_document_frequencies, "lang string, gram long, n long")
         docs = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])
-        shares = counts.groupBy("gram", "lang").agg((F.sum("n") / F.element_at(docs, F.col("lang"))).alias("share")).where(
-            F.col("share") >= min_share)
-        by_gram = shares.groupBy("gram").agg(F.collect_list(F.struct("lang", "share")).alias("all"), F.max("share").alias("top"))
+        own = F.element_at(docs, F.col("lang"))
+        shares = counts.groupBy("gram", "lang").agg(F.sum("n").alias("n")).select(
+            "gram", "lang", (F.col("n") / own).alias("share"), (F.col("n") / (own + DOUBT_DOCS)).alias("sure"))
+        by_gram = shares.where(F.col("share") >= min_share).groupBy("gram").agg(
+            F.collect_list(F.struct("lang", "share")).alias("all"), F.max("sure").alias("top"))
         common = F.filter("all", lambda x: x["share"] >= min_relative * F.col("top"))
         # The sample bounds what comes here: each gram is in min_share of a language's documents.
         held = by_gram.select("gram", F.transform(common, lambda x: x["lang"]).alias("langs")).toPandas()
         bit = {name: i for i, name in enumerate(languages)}
-        masks = np.array([sum(1 << bit[x] for x in langs) for langs in held["langs"]], slots.dtype)
-        for at in gram_slots(held["gram"].to_numpy(np.uint32)):
-            np.bitwise_or.at(slots, at, masks)
-    fill = np.array([np.count_nonzero(slots & slots.dtype.type(1 << i)) / SLOTS for i in range(len(languages))])
+        masks = [sum(1 << bit[x] for x in langs) for langs in held["langs"]]
+        for n, word in enumerate(slots):
+            part = np.array([m >> 64 * n & (1 << 64) - 1 for m in masks], np.uint64).astype(slots.dtype)
+            for at in gram_slots(held["gram"].to_numpy(np.uint32)):
+                np.bitwise_or.at(word, at, part)
+    fill = np.array(_bit_counts(slots, len(languages))) / SLOTS
     return LanguageFilters(languages, slots, fill ** len(SPREAD))
 
 

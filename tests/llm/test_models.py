@@ -124,6 +124,22 @@ def test_languages_of_held_out_texts(spark):
     assert none.languages == [] and none.predict("text") == ("und", 0.0)
 
 
+def test_small_languages_are_learned_and_take_nothing_from_large_ones(spark):
+    rng = random.Random(3)
+    rows = [(i, words(rng, 30, STEMS["aa"]) + (" zyxwvut" if i % 20 == 0 else ""), "aa") for i in range(3000)]
+    rows += [(5000 + i, words(rng, 30, STEMS["cc"]), "cc") for i in range(8)] + [(6000, "zyxwvut", "one")]
+    filters = learn_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"), sample_docs=400)
+    assert filters.languages == ["aa", "cc", "one"]
+    assert all(filters.predict(words(rng, 30, STEMS[lang]))[0] == lang for lang in ("aa", "cc") for _ in range(20))
+    assert filters.predict("zyxwvut")[0] == "aa"
+
+
+def test_more_languages_than_bits_in_a_word(spark):
+    rows = [(i, " ".join(chr(0x4E00 + 40 * (i % 150) + k) * 3 for k in range(9)), f"l{i % 150}") for i in range(300)]
+    filters = learn_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    assert all(filters.predict(text)[0] == lang for _, text, lang in rows)
+
+
 def test_toxic_words_and_pairs_are_learned(spark):
     rng = random.Random(4)
     rows = []
