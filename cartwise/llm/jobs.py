@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.chat_perspectives import rotate_perspectives
-from cartwise.llm.common import in_fold, read_table, saved
+from cartwise.llm.common import in_fold, lower_ascii, read_table, saved
 from cartwise.llm.embedding_links import link_embeddings
 from cartwise.llm.language_id import identify_language, learn_languages
+from cartwise.llm.merkle_manifest import fold_proof, leaf_digest, merkle_manifest, proof_digest
 from cartwise.llm.quality_rules import MEASURES, apply_quality_rules
+from cartwise.llm.repeated_lines import drop_repeated_lines
 from cartwise.llm.sentence_pieces import Pieces, encode_text
 from cartwise.llm.simhash import near_duplicates
 from cartwise.llm.source_mixing import mix_sources, source_weights
 from cartwise.llm.suffix_tree_lm import context_counts, grow_tree, score_texts, word_counts
+from cartwise.llm.token_alignment import ByteTokens, PieceTokens, align_tokens, link_counts, rate_links
 from cartwise.llm.toxicity import learn_toxicity, score_toxicity
 from cartwise.llm.url_filter import filter_urls
 
@@ -117,3 +120,40 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = encode_text(docs, pieces, decoded="decoded")
     return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how usual their pairs are in all of them.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; by
+    default the environment variable TOKENIZER_DIR names it.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    a, b = ByteTokens(os.path.join(folder, "byte_bpe_50k.json")), PieceTokens(os.path.join(folder, "piece_bpe_32k.model"))
+    aligned = align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), a, b).drop("text")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    kept = saved(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rate_links(kept, saved(link_counts(kept))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps when long lines stay in one document only: line counts and the digest of the text left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs, min_chars=40, min_docs=5).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the dataset's Merkle tree, and a drill that shows its proofs at work.
+
+    In the drill a third of the documents arrive with their text lower-cased
+    (A-Z); ``verified`` tells those that still lead to the root.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    changed = leaf_digest("doc_id", "source", "lang", "n_chars", lower_ascii(F.col("text")))
+    received = docs.withColumn("received", F.when(in_fold("doc_id", 3, 0), changed))
+    sealed = merkle_manifest(received, carry=["received"])
+    folded = sealed.withColumn("folded_root", fold_proof(F.coalesce("received", "leaf"), F.col("proof")))
+    return folded.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
