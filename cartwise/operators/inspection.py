@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.sizing import SIDE_TABLE_ROW_LIMIT, broadcast_if_small
@@ -67,21 +70,49 @@ def value_at(values: DataFrame, position: int, accuracy: int = 10_000) -> float:
         values = values.where(chosen)
 
 
-def exact_score_distribution(scores: DataFrame) -> DataFrame:
+def values_at(values: DataFrame, positions: Sequence[int], n: int, keep: Callable[[DataFrame], DataFrame],
+              accuracy: int = 10_000) -> list[float]:
+    """The values at several ``positions``, counted from 0, of the ``n`` values of the column ``v`` in ascending order.
+
+    All positions share three passes over the values: one estimates a narrow
+    range around each, one counts what lies below the ranges, and one writes
+    what lies in them with ``keep``.  The rest is found in that small copy.
+    """
+    if n <= accuracy:
+        ordered = sorted(r["v"] for r in values.collect())
+        return [ordered[at] for at in positions]
+    v = F.col("v")
+    ends = [min(1.0, max(0.0, (at + side) / n + side * 2 / accuracy)) for at in positions for side in (-1, 1)]
+    found = values.agg(F.percentile_approx("v", ends, accuracy)).first()[0]
+    ranges = [*zip(found[::2], found[1::2])]
+    counts = values.agg(*[F.count_if(c) for low, high in ranges for c in (v < low, v <= low, v <= high)]).first()
+    near = keep(values.where(reduce(Column.__or__, [(v > low) & (v <= high) for low, high in ranges])))
+    out = []
+    for at, (low, high), below, first, last in zip(positions, ranges, counts[::3], counts[1::3], counts[2::3]):
+        if below <= at < first:
+            out.append(low)
+        elif first <= at < last:
+            out.append(value_at(near.where((v > low) & (v <= high)), at - first))
+        else:  # the estimate was worse than promised
+            out.append(value_at(values, at))
+    return out
+
+
+def exact_score_distribution(scores: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Extremes, exact interpolated quartiles and median, and population variance.
 
     Percentiles interpolate between order statistics at position q * (n - 1).
-    ``scores`` is read several times, so it should be a written copy.
+    ``scores`` is read four times, so it should be a written copy; ``keep``
+    writes the few values around the quartiles.
     """
     v = scores.where(F.col("score").isNotNull()).select(F.col("score").alias("v"))
-    head = v.agg(F.count(F.lit(1)), F.min("v"), F.max("v"), F.var_pop("v")).first()
-    n, least, most, variance = head
-    quartiles = []
-    for q in (0.25, 0.5, 0.75) if n else ():
-        place = q * (n - 1)
-        low = value_at(v, int(place))
-        high = value_at(v, int(place) + 1) if place % 1 else low
-        quartiles.append(low + place % 1 * (high - low))
+    n, least, most, variance = v.agg(F.count(F.lit(1)), F.min("v"), F.max("v"), F.var_pop("v")).first()
+    quartiles = (None,) * 3
+    if n:
+        places = [q * (n - 1) for q in (0.25, 0.5, 0.75)]
+        positions = [min(int(p) + i, n - 1) for p in places for i in (0, 1)]
+        found = values_at(v, positions, n, keep)
+        quartiles = [low + p % 1 * (high - low) for p, low, high in zip(places, found[::2], found[1::2])]
     return scores.sparkSession.createDataFrame(
-        [(n, least, *(quartiles or (None,) * 3), most, variance)],
+        [(n, least, *quartiles, most, variance)],
         "n_scores bigint, min_score double, p25 double, p50 double, p75 double, max_score double, variance double")

@@ -10,10 +10,10 @@ of shuffling the fanned-out rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import SHOPPER
@@ -64,21 +64,42 @@ def best_by_target(cands: DataFrame, value: str = "v") -> DataFrame:
     return cands.groupBy(*SHOPPER, "target").agg(F.max(value).alias("score"), F.max("_b").alias("_bought"))
 
 
-def winning_anchors(scores: DataFrame, cands: DataFrame) -> DataFrame:
-    """Add the anchor whose candidate gave the best value ``_best``; of equal ones the smallest code.
+def ranked_edges(edges: DataFrame, value: Callable[[Column], Column], levels: int) -> DataFrame:
+    """``edges`` with ``places``: where a candidate of this edge stands among all that its target can have, by decile.
 
-    It is looked up for the scores that are left, so the fan-out is neither
-    sorted nor shuffled: both sides are partitioned by membership, and the
-    scores are the side that is hashed.
+    A target's candidates differ by anchor and decile only, so they are ordered
+    here once, by ``value`` (of a decile) and then the smallest anchor.  The
+    fan-out then finds the winner as the largest of whole numbers.
     """
-    s = scores.select(*[F.col(c).alias(f"_{c}") if c in (*SHOPPER, "target") else F.col(c) for c in scores.columns])
-    same = (
-        (cands["member"] == s["_member"]) & (cands["card"] == s["_card"])
-        & cands["created"].eqNullSafe(s["_created"]) & (cands["target"] == s["_target"]) & (cands["v"] == s["_best"])
-    )
-    won = cands.join(s.hint("shuffle_hash"), same).groupBy(*SHOPPER, "target").agg(
-        F.first("score").alias("score"), F.min("anchor").alias("anchor"))
-    return won.select(*SHOPPER, "target", "score", "anchor")
+    by_value = Window.partitionBy("target").orderBy("_v", F.desc("anchor"), "_level")
+    each = edges.withColumn("_level", F.explode(F.sequence(F.lit(1), F.lit(levels)))).withColumn(
+        "_v", value(F.col("_level").cast("double") / F.lit(float(levels)))).withColumn("_place", F.row_number().over(by_value))
+    return each.groupBy(*edges.columns).agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("_level", "_place"))), lambda x: x["_place"]).alias("places"))
+
+
+def best_with_anchor(hist: DataFrame, edges: DataFrame, method: str, levels: int, idf: DataFrame | None = None) -> DataFrame:
+    """:func:`best_by_target` and the ``anchor`` that the best value came from; of equal ones the smallest code.
+
+    Score and anchor come from one aggregate over one fan-out.  The anchor
+    travels as a number, so the aggregate keeps whole numbers only and can spill.
+    """
+    e = edges.select("anchor", "target", F.col("sim").alias("s"))
+    if method == "idf_max":
+        i = idf.select(F.col("subcat").alias("anchor"), F.col("idf").alias("w"))
+        e = e.join(i, "anchor", "left").fillna(0.0, ["w"])
+    value = {"max": lambda a: F.col("s"), "weighted_max": lambda a: a * F.col("s"), "idf_max": lambda a: a * F.col("w") * F.col("s")}[method]
+    # One row a subcategory code, so one task can number them.
+    numbers = e.select("anchor").distinct().withColumn("number", F.row_number().over(Window.orderBy("anchor")))
+    sides = F.broadcast(ranked_edges(e, value, levels).join(F.broadcast(numbers), "anchor"))
+    cands = hist.join(sides, "anchor").select(
+        *SHOPPER, "target", value(F.col("a")).alias("v"), "number",
+        F.element_at("places", F.round(F.col("a") * levels).cast("int")).alias("place"), F.lit(0).alias("_b"))
+    none = {c: F.lit(None).cast(cands.schema[c].dataType) for c in ("v", "number", "place")}
+    marks = hist.select(*SHOPPER, F.col("anchor").alias("target"), *[x.alias(c) for c, x in none.items()], F.lit(1).alias("_b"))
+    best = cands.unionByName(marks).groupBy(*SHOPPER, "target").agg(
+        F.max("v").alias("score"), F.max("_b").alias("_bought"), F.max_by("number", "place").alias("number"))
+    return best.where("score is not null").join(F.broadcast(numbers), "number").drop("number")
 
 
 def purchase_filter(scores: DataFrame, purchased: str) -> DataFrame:
@@ -252,7 +273,7 @@ def item_scores(deciles: DataFrame, weighted_edges: DataFrame | Sequence[DataFra
 def subcat_scores(deciles: DataFrame, edges: DataFrame | Sequence[DataFrame], factors: DataFrame, threshold: float,
                   method: str = "weighted_max", idf: DataFrame | None = None, slice_code_set: DataFrame | None = None,
                   purchased: str = "exclude", target_idf: DataFrame | None = None, with_anchor: bool = True,
-                  limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
+                  limit: int = SIDE_TABLE_ROW_LIMIT, levels: int = 10, smooth: bool = False) -> DataFrame:
     """Scores per shopper and target code for one scoring method.
 
     Methods: ``weighted_max`` max(a * s) (production); ``max`` max(s);
@@ -260,25 +281,32 @@ def subcat_scores(deciles: DataFrame, edges: DataFrame | Sequence[DataFrame], fa
     ``idf_max`` max(a * idf * s).  Then the target's seasonality factor, purchase
     removal (or keeping, in reward mode), an optional target idf and the threshold.
     The methods that take a maximum also tell the anchor it came from.
-    ``limit`` is the largest side table, in rows, that is broadcast.
+    With ``smooth``, the means weigh a decile a as (a + 1) / 2, so that rarely
+    bought codes still count.  ``levels`` is the number of different deciles, and
+    ``limit`` the largest side table, in rows, that is broadcast.
     """
     if method not in ("weighted_max", "idf_max", "max", "weighted_mean", "idf_mean"):
         raise ValueError(f"unknown scoring method {method}")
+    if smooth and "mean" not in method:
+        raise ValueError("only means can be smoothed")
     base = history(deciles, "subcat")
-    hist = with_idf_weight(base, idf, limit) if method in ("idf_mean", "idf_max") else base
+    hist = base.withColumn("a", (F.col("a") + 1) / 2) if smooth else base
+    if method == "idf_mean" or method == "idf_max" and not with_anchor:
+        hist = with_idf_weight(hist, idf, limit)
 
     def scored(part: DataFrame) -> DataFrame:
-        cands = expand_candidates(hist, part)
-        if method in ("weighted_mean", "idf_mean"):
-            best = weighted_mean_by_target(cands, hist, base, slice_code_set, limit)
+        if "mean" in method:
+            best = weighted_mean_by_target(expand_candidates(hist, part), hist, base, slice_code_set, limit)
+        elif with_anchor:
+            best = best_with_anchor(base, part, method, levels, idf)
         else:
-            cands = cands.select(*SHOPPER, "anchor", "target", F.col("s" if method == "max" else "v").alias("v"))
-            best = best_by_target(with_bought_marks(cands, base)).withColumn("_best", F.col("score"))
+            cands = expand_candidates(hist, part).select(
+                *SHOPPER, "anchor", "target", F.col("s" if method == "max" else "v").alias("v"))
+            best = best_by_target(with_bought_marks(cands, base))
         best = apply_target_factor(purchase_filter(best, purchased), factors, limit)
         if target_idf is not None:
             best = apply_target_idf(best, target_idf, limit)
-        best = threshold_scores(best, threshold)
-        return winning_anchors(best, cands) if with_anchor and "_best" in best.columns else best.drop("_best")
+        return threshold_scores(best, threshold)
 
     whole = _stacked([scored(part) for part in as_parts(edges)])
     return whole.withColumnRenamed("target", "subcat")

@@ -1,15 +1,19 @@
 """A whole recommendation day: from raw tables to published feeds.
 
 Finished outputs are kept when a stopped day is started again.  The
-membership and the cardholder branch don't depend on each other: when one
-fails, the other still publishes, and then the failure is raised.
+membership and the cardholder branch don't depend on each other and run side by side, each in its
+own scheduler pool; with ``spark.scheduler.mode=FAIR`` they share the cluster
+evenly.  When one fails, the other still publishes, and then the failure is
+raised.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import feeds
 from cartwise.plans.run import ScoringRun
@@ -43,6 +47,23 @@ def _publish(spark, path: str, write: Callable[[str], None]) -> None:
         write(path)
 
 
+def side_by_side(spark: SparkSession, branches: dict[str, Callable[[], None]]) -> None:
+    """Run the branches at the same time, each in the scheduler pool of its name; raise what failed when all have ended."""
+
+    def in_pool(name: str, branch: Callable[[], None]) -> Callable[[], None]:
+        def work() -> None:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+            branch()
+
+        return inheritable_thread_target(work)
+
+    with ThreadPoolExecutor(len(branches)) as threads:
+        ended = [threads.submit(in_pool(name, branch)) for name, branch in branches.items()]
+    failures = [failure for each in ended if (failure := each.exception())]
+    if failures:
+        raise ExceptionGroup("a branch of the day failed", failures)
+
+
 def run_day(run: ScoringRun, out_dir: str) -> DataFrame:
     """Do the whole day below ``out_dir`` and count what each of its seven outputs holds: (output, records)."""
     spark = run.spark
@@ -62,14 +83,7 @@ def run_day(run: ScoringRun, out_dir: str) -> DataFrame:
         _publish(spark, f"{out_dir}/cardholder_feed", lambda path: files.write_json_feed(
             feeds.nest_cardholder_feed(run.cardholder_feed_rows), path))
 
-    failures = []
-    for branch in (members, cardholders):
-        try:
-            branch()
-        except Exception as failure:  # raised below, after the other branch has published
-            failures.append(failure)
-    if failures:
-        raise ExceptionGroup("a branch of the day failed", failures)
+    side_by_side(spark, {"members": members, "cardholders": cardholders})
     tables = {"catalog": "dimensions/item_catalog", "club_items": "dimensions/best_available_item",
               "member_scores": "scores/adjusted_subcat_member_scores",
               "cardholder_scores": "scores/adjusted_subcat_cardholder_scores"}

@@ -102,6 +102,7 @@ subcat_member_scores = _stage("subcat_member_scores")
 subcat_cardholder_scores = _stage("subcat_cardholder_scores")
 score_max = _stage("score_max")
 score_weighted_mean = _stage("score_weighted_mean")
+score_smoothed_mean = _stage("score_smoothed_mean")
 score_idf_mean = _stage("score_idf_mean")
 score_idf_max = _stage("score_idf_max")
 weight_by_target_idf = _stage("weight_by_target_idf")

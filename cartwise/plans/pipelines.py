@@ -13,12 +13,10 @@ run's) and returns the written documents, read back.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from cartwise.operators import feeds
-from cartwise.plans.run import ScoringRun
+from cartwise.plans.run import ScoringRun, cached_property
 from cartwise.sources import files
 
 

@@ -444,6 +444,9 @@ SUBCAT_CARDHOLDER_SCORES = _scored(WEIGHTED_MAX.format(deciles="cardholder_subca
 SCORE_MAX = _scored(PLAIN_MAX.format(deciles="affinity_deciles"), "affinity_deciles", "1e-12")
 SCORE_WEIGHTED_MEAN = _scored(WEIGHTED_MEAN.format(weights="affinity_deciles"), "affinity_deciles", "1e-12",
                               anchor=False)
+SMOOTHED_DECILES = "SELECT member, card, created, subcat, (decile + 1) / 2 AS decile FROM affinity_deciles"
+SCORE_SMOOTHED_MEAN = _scored(WEIGHTED_MEAN.format(weights="smoothed_deciles"), "affinity_deciles", "1e-12",
+                              anchor=False)
 SCORE_IDF_MEAN = _scored(WEIGHTED_MEAN.format(weights="idf_weighted_deciles"), "affinity_deciles", "1e-12",
                          anchor=False)
 SCORE_IDF_MAX = _scored(IDF_MAX, "affinity_deciles", "1e-12")
@@ -704,6 +707,9 @@ STAGES: dict[str, tuple[str, tuple[str, ...]]] = {
     "score_max": (SCORE_MAX, ("affinity_deciles", "rule_filtered_edges", "target_seasonality_factor")),
     "score_weighted_mean": (SCORE_WEIGHTED_MEAN, ("affinity_deciles", "rule_filtered_edges", "similarity_slice",
                                                   "target_seasonality_factor")),
+    "smoothed_deciles": (SMOOTHED_DECILES, ("affinity_deciles",)),
+    "score_smoothed_mean": (SCORE_SMOOTHED_MEAN, ("affinity_deciles", "smoothed_deciles", "rule_filtered_edges",
+                                                  "similarity_slice", "target_seasonality_factor")),
     "idf_weighted_deciles": (IDF_WEIGHTED, ("affinity_deciles", "subcat_idf")),
     "score_idf_mean": (SCORE_IDF_MEAN, ("affinity_deciles", "idf_weighted_deciles", "rule_filtered_edges",
                                         "similarity_slice", "target_seasonality_factor")),
@@ -764,7 +770,7 @@ SAME_AS = {
 # Stages that are helpers, not jobs of their own.
 HELPERS = {
     "eligible_memberships", "cardholder_subcat_deciles", "member_item_deciles", "cardholder_item_deciles",
-    "card_purchase_totals", "idf_weighted_deciles", "unthresholded_member_scores", "cardholder_boost",
+    "card_purchase_totals", "idf_weighted_deciles", "smoothed_deciles", "unthresholded_member_scores", "cardholder_boost",
     "cardholder_scope", "cardholder_assigned", "cardholder_category_breadth",
     "basket_keys_to_run_date", "basket_keys_in_whole_months",
 }

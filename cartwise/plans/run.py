@@ -10,8 +10,9 @@ written stages; a run is also a context manager that does so.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
-from functools import cached_property
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,16 @@ class BusinessLists:
     blocked_targets: DataFrame | None = None  # item: isn't recommended for another item
 
 
+class cached_property(functools.cached_property):
+    """A stage that is built once, also when branches of the run ask for it at the same time."""
+
+    def __get__(self, run, owner=None):
+        if run is None:
+            return self
+        with run.__dict__.setdefault("_locks", {}).setdefault(self.attrname, RLock()):
+            return super().__get__(run, owner)
+
+
 class ScoringRun:
     def __init__(self, spark: SparkSession, data_dir: str, cfg: RunConfig | None = None,
                  lists: BusinessLists | None = None):
@@ -304,7 +315,7 @@ class ScoringRun:
 
     def _subcat_scores(self, deciles, threshold, **kw) -> DataFrame:
         return sc.subcat_scores(deciles, self.scoring_edges, self.target_seasonality_factor, threshold,
-                                limit=self.cfg.broadcast_row_limit, **kw)
+                                limit=self.cfg.broadcast_row_limit, levels=self.cfg.n_quantiles, **kw)
 
     @cached_property
     def expand_candidates(self) -> DataFrame:
@@ -333,6 +344,11 @@ class ScoringRun:
         return self._subcat_scores(self.member_subcat_deciles, self.cfg.member_threshold, method="weighted_mean",
                                    slice_code_set=sim.slice_codes(self.similarity_slice))
 
+    @cached_property
+    def score_smoothed_mean(self) -> DataFrame:
+        return self._subcat_scores(self.member_subcat_deciles, self.cfg.member_threshold, method="weighted_mean", smooth=True,
+                                   slice_code_set=sim.slice_codes(self.similarity_slice))
+
     @cached_property
     def score_idf_mean(self) -> DataFrame:
         return self._subcat_scores(self.member_subcat_deciles, self.cfg.member_threshold, method="idf_mean",
@@ -432,7 +448,7 @@ class ScoringRun:
 
     @cached_property
     def score_distribution(self) -> DataFrame:
-        return insp.exact_score_distribution(self.adjusted_subcat_member_scores)
+        return insp.exact_score_distribution(self.adjusted_subcat_member_scores, self.keep)
 
     @cached_property
     def approx_score_quartiles(self) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,12 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def _place(spark: SparkSession, path: str):
+    """``path`` and its file system, as Hadoop knows them."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class Stages:
     """Intermediate results of one run, written as Parquet and deleted with it.
 
@@ -53,22 +61,22 @@ class Stages:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.folder: str | None = None
-        self.count = 0
+        self.lock = Lock()
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and continue from the written copy."""
-        if self.folder is None:
-            self.folder = f"{shared_dir(self.spark)}/stages/{uuid.uuid4().hex}"
-        self.count += 1
-        path = f"{self.folder}/{self.count}"
+        with self.lock:  # branches of a run may write at the same time
+            if self.folder is None:
+                self.folder = f"{shared_dir(self.spark)}/stages/{uuid.uuid4().hex}"
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def close(self) -> None:
         """Delete the written copies; results that still read them can't be used any more."""
         if self.folder is not None:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            path, system = _place(self.spark, self.folder)
+            system.delete(path, True)
             self.folder = None
 
 
@@ -92,9 +100,35 @@ def output_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def put_in_place(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Replace the output at ``path`` by what ``write`` writes to the folder it is given, once that is complete.
+
+    Until then readers find the earlier output, also when the run is killed.
+    That one is then moved into the folder ``_replaced`` beside it, which Spark's
+    readers skip; delete it when you don't need it any more.  A failed write
+    leaves nothing.
+    """
+    target, system = _place(spark, path)
+    mark = uuid.uuid4().hex[:12]
+    new, _ = _place(spark, f"{target.getParent()}/_next-{mark}")
+    try:
+        write(str(new))
+    except BaseException:
+        system.delete(new, True)
+        raise
+    moves = [(new, target)]
+    if system.exists(target):
+        aside, _ = _place(spark, f"{target.getParent()}/_replaced/{target.getName()}-{mark}")
+        system.mkdirs(aside.getParent())
+        moves.insert(0, (target, aside))
+    for old, to in moves:
+        if not system.rename(old, to):
+            raise OSError(f"could not move {old} to {to}")
+
+
 def replace_output(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` as the whole content of ``path``, replacing an earlier run's output."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Write ``df`` as the whole content of ``path``, replacing an earlier run's output once it is complete."""
+    put_in_place(df.sparkSession, path, lambda new: df.write.format(fmt).save(new))
 
 
 # Delimited text -------------------------------------------------------------
@@ -140,14 +174,14 @@ def ingest_delimited(spark: SparkSession, path: str, schema: T.StructType, table
 
 def write_delimited(df: DataFrame, path: str, sep: str = CTRL_A, compression: str | None = "gzip") -> None:
     """Headerless, unquoted delimited text; nulls are empty fields; dates are YYYY-MM-DD; spaces stay."""
-    writer = df.write.mode("overwrite").option("sep", sep).option("header", False).option(
+    writer = df.write.option("sep", sep).option("header", False).option(
         "quote", "\u0000"
     ).option("escape", "\u0000").option("nullValue", "").option("emptyValue", "").option(
         "dateFormat", "yyyy-MM-dd"
     ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if compression:
         writer = writer.option("compression", compression)
-    writer.csv(path)
+    put_in_place(df.sparkSession, path, writer.csv)
 
 
 def read_delimited_output(spark: SparkSession, path: str, schema: T.StructType, sep: str = CTRL_A) -> DataFrame:
@@ -168,7 +202,7 @@ def read_list(spark: SparkSession, path: str, column: str) -> DataFrame:
 
 def write_json_feed(df: DataFrame, path: str) -> None:
     """Gzipped JSON lines, null fields written out."""
-    df.write.mode("overwrite").option("compression", "gzip").option("ignoreNullFields", False).json(path)
+    put_in_place(df.sparkSession, path, df.write.option("compression", "gzip").option("ignoreNullFields", False).json)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -200,9 +234,9 @@ def read_latest_snapshot(df: DataFrame, column: str, table_name: str, manifest:
 def publish_partition(df: DataFrame, path: str, column: str, value: str) -> DataFrame:
     """Write ``df`` as partition ``column = value`` of a table, keeping other partitions.
 
-    The partition's own folder is overwritten, so a rerun gives the same table,
+    The partition's own folder is replaced, so a rerun gives the same table,
     also when it has no rows.  Returns that partition as read back.
     """
-    df.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    replace_output(df, f"{path}/{column}={value}")
     schema = T.StructType(df.schema.fields + [T.StructField(column, T.StringType(), True)])
     return df.sparkSession.read.schema(schema).parquet(path).where(F.col(column) == F.lit(value))

@@ -146,6 +146,15 @@ def test_scoring_methods(spark, method, expected):
         assert got[k][0] == pytest.approx(score) and got[k][1] == anchor
 
 
+def test_smoothed_means_let_rarely_bought_codes_count(spark):
+    deciles, edges, factors, codes = _scoring_inputs(spark)
+    out = sc.subcat_scores(deciles, edges, factors, 1e-12, method="weighted_mean", slice_code_set=codes, smooth=True)
+    assert {r["subcat"]: r["score"] for r in out.collect()} == {
+        "C": pytest.approx((0.4 + 0.75 * 0.6) / 1.75), "D": pytest.approx(0.75 * 0.2 / 1.75)}
+    with pytest.raises(ValueError):
+        sc.subcat_scores(deciles, edges, factors, 1e-12, smooth=True)
+
+
 def test_seasonality_reminder_and_scaling(spark):
     deciles, edges, _, _ = _scoring_inputs(spark)
     factors = spark.createDataFrame([("C", 1.5)], "target string, factor double")

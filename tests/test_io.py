@@ -90,7 +90,7 @@ def test_refresh_side_inputs_skips_present_outputs(spark, small_dir, scratch):
     stamp = os.path.getmtime(marker)
     second = sorted(r.target for r in jobs.refresh_side_inputs(spark, small_dir, out).collect())
     assert first == second and os.path.getmtime(marker) == stamp
-    assert sorted(os.listdir(out)) == ["item_taxonomy", "monthly_subcat_profile", "similarity_slice",
+    assert sorted(name for name in os.listdir(out) if name != "_replaced") == ["item_taxonomy", "monthly_subcat_profile", "similarity_slice",
                                        "target_vocabulary", "weekday_profile"]
 
 
@@ -99,7 +99,7 @@ def test_prepare_shoppers_and_stock_writes_every_dimension(spark, small_dir, scr
     best = sorted(jobs.prepare_shoppers_and_stock(spark, small_dir, out).collect())
     again = sorted(jobs.prepare_shoppers_and_stock(spark, small_dir, out).collect())
     assert best == again and best
-    assert sorted(os.listdir(out)) == ["card_directory", "club_availability", "item_catalog", "member_directory",
+    assert sorted(name for name in os.listdir(out) if name != "_replaced") == ["card_directory", "club_availability", "item_catalog", "member_directory",
                                        "preference_lists", "rank_club_items"]
 
 

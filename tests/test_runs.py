@@ -8,6 +8,9 @@ import re
 import subprocess
 import sys
 import tempfile
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,7 +21,7 @@ from cartwise.operators import scoring as sc
 from cartwise.operators import seasonality as season
 from cartwise.operators import shoppers as shop
 from cartwise.plans import daily, jobs
-from cartwise.plans.run import ScoringRun
+from cartwise.plans.run import ScoringRun, cached_property
 from cartwise.sources import files
 
 U = "member bigint, card int, created date"
@@ -98,7 +101,8 @@ def test_edges_in_parts_give_the_same_scores_and_keep_the_fan_out_in_place(spark
 def test_scores_are_found_without_sorting_the_fan_out(spark, small_dir):
     run = ScoringRun(spark, small_dir)
     plan = plan_of(run.subcat_member_scores)
-    assert "Window" not in plan
+    # Windows rank the edges, not what they fan out to; score and anchor come from one aggregate that can spill.
+    assert "windowspecdefinition(member" not in plan and "ShuffledHashJoin" not in plan and "SortAggregate" not in plan
     # Histories are dealt out by membership alone, and what they fan out to isn't dealt again.
     dealt = re.findall(r"Exchange hashpartitioning\((member[^)]*)\)", plan)
     assert dealt and all(keys.count("#") == 1 for keys in dealt)
@@ -138,6 +142,36 @@ def test_a_day_goes_on_after_a_failed_branch(spark, small_dir, scratch, monkeypa
         "flat_feed": run.active_member_scores.count()}
 
 
+def test_branches_run_side_by_side_and_all_end(spark):
+    meet, pools = threading.Barrier(2, timeout=60), []
+
+    def branch(fails):
+        def work():
+            meet.wait()  # passes only if the other branch is running too
+            pools.append(spark.sparkContext.getLocalProperty("spark.scheduler.pool"))
+            assert spark.range(10).count() == 10 + fails
+        return work
+
+    with pytest.raises(ExceptionGroup) as caught:
+        daily.side_by_side(spark, {"a": branch(0), "b": branch(1)})
+    assert sorted(pools) == ["a", "b"] and len(caught.value.exceptions) == 1
+
+
+def test_a_stage_that_two_branches_ask_for_is_built_once(spark, small_dir):
+    class Run(ScoringRun):
+        built = 0
+
+        @cached_property
+        def slow(self):
+            time.sleep(0.2)
+            self.built += 1
+            return self.built
+
+    run = Run(spark, small_dir)
+    with ThreadPoolExecutor(4) as threads:
+        assert {*threads.map(lambda _: run.slow, range(4))} == {1}
+
+
 # Published documents ----------------------------------------------------------------
 
 def test_documents_carry_plain_numbers_in_rank_order(spark, scratch):
@@ -184,6 +218,22 @@ def test_delimited_text_keeps_its_spaces(spark, scratch):
     assert spark.read.text(scratch + "/text").first()[0] == "  lead and trail  "
 
 
+def test_an_output_stays_readable_until_the_next_is_complete(spark, scratch):
+    path = scratch + "/out"
+    files.replace_output(spark.range(3), path)
+
+    def killed(new):
+        spark.range(5).write.parquet(new)
+        assert spark.read.parquet(path).count() == 3
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        files.put_in_place(spark, path, killed)
+    assert spark.read.parquet(path).count() == 3 and os.listdir(scratch) == ["out"]
+    files.replace_output(spark.read.parquet(path).limit(2), path)  # a table can even replace itself
+    assert spark.read.parquet(path).count() == 2 and len(os.listdir(scratch)) == 2
+
+
 def test_an_empty_rerun_empties_its_partition(spark, scratch):
     rows = spark.createDataFrame([(1,), (2,)], "member bigint")
     for day in ("2026-07-01", "2026-07-02"):
@@ -205,6 +255,22 @@ def test_order_statistics_equal_the_sorted_values(spark):
             assert insp.value_at(df, at, accuracy=20) == sorted(values)[at]
 
 
+def test_quartiles_share_their_passes(spark, scratch):
+    rng, kept = random.Random(2), []
+
+    def keep(df):
+        kept.append(f"{scratch}/{len(kept)}")
+        df.write.parquet(kept[-1])
+        return spark.read.parquet(kept[-1])
+
+    for values in ([rng.choice([0.3, rng.random(), rng.random() / 9]) for _ in range(4001)], [0.5] * 999 + [0.7] * 1001):
+        positions = [0, 999, 1000, 1001, 1500, len(values) - 1]
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        assert insp.values_at(df, positions, len(values), keep, accuracy=100) == [sorted(values)[at] for at in positions]
+    assert len(kept) == 2
+    assert spark.read.parquet(kept[0]).count() < 4001 / 2
+
+
 def test_similarity_and_calendar_factors_of_small_baskets(spark):
     rows = [("item", k, f"b{i}", D(2026, 5, 3 + i % 2)) for k, held in (("A", range(4)), ("B", range(1, 10))) for i in held]
     keys = spark.createDataFrame(rows, "grain string, key string, basket string, sale_date date")
