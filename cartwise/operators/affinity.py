@@ -87,3 +87,20 @@ def _ranks_by_range(ranged: DataFrame, key: str) -> DataFrame:
     return sliced.join(offsets, ["_p", key], "inner").select(
         key, "_u", (F.col("_off") + F.col("_lr")).alias("_r"), "_m"
     )
+
+
+def roll_affinity(before: DataFrame, entered: DataFrame, left: DataFrame, key: str, days: int, as_of: dt.date,
+                  tau_days: float = 180.0, shopper=SHOPPER) -> DataFrame:
+    """The affinity at ``as_of`` from that of ``days`` earlier: aged, with the visits that entered the window and without those that left.
+
+    ``before`` and the result have (shopper, key, affinity, visits).  ``visits``
+    counts what a sum is made of, so a key whose last visit has left has no
+    row.  Each roll rounds a sum by at most 1e-12.
+    """
+    aged = before.select(*shopper, key, weight_units(F.col("affinity") * F.exp(F.lit(-days / tau_days))).alias("_units"), "visits")
+    weight = weight_units(decay_weight(F.col("sale_date"), as_of, tau_days))
+    moved = [rows.select(*shopper, key, (weight * sign).alias("_units"), F.lit(sign).cast("long").alias("visits"))
+             for rows, sign in ((entered, 1), (left, -1))]
+    sums = aged.unionByName(moved[0]).unionByName(moved[1]).groupBy(*shopper, key).agg(
+        F.sum("_units").alias("_units"), F.sum("visits").alias("visits"))
+    return sums.where("visits > 0").select(*shopper, key, from_units(F.greatest("_units", F.lit(0))).alias("affinity"), "visits")

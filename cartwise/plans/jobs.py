@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from cartwise.operators import baskets
 from cartwise.operators import scoring as sc
 from cartwise.operators.feeds import MEMBER_DOCUMENT, nest_cardholder_feed, nest_member_feed
 from cartwise.operators.inspection import sample_members
-from cartwise.plans import backtest, daily
+from cartwise.plans import affinity_table, backtest, daily
 from cartwise.sources import files
 from cartwise.sources.tables import table_path
 from cartwise.streaming import sales_streams as streams
@@ -207,6 +208,30 @@ def publish_item_affinity_partition(spark: SparkSession, data_dir: str, table: s
         return files.publish_partition(run.member_item_deciles, path, "run_date", run.cfg.run_date.isoformat())
 
 
+def refresh_member_affinity(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Membership subcategory affinities of the run date, rolled forward from the day before.
+
+    A new table first gets the day before as a whole; after that, a day reads
+    only the sales that entered or left the training window.
+    """
+    path = table or files.job_dir(spark, "member_affinity", data_dir)
+    cfg = RunConfig()
+    if not files.partition_values(spark, f"{path}/catalog-{cfg.catalog_ds}/affinity", "run_date"):
+        with _run(spark, data_dir, replace(cfg, run_date=cfg.as_of)) as yesterday:
+            affinity_table.refresh_affinity(yesterday, path)
+    with _run(spark, data_dir, cfg) as run:
+        return affinity_table.refresh_affinity(run, path).drop("visits", "run_date")
+
+
+def backfill_member_affinity(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Fill the membership affinity table for the first of each of the twelve months up to the run date."""
+    path = table or files.job_dir(spark, "monthly_member_affinity", data_dir)
+    with _run(spark, data_dir) as run:
+        last = month_start(run.cfg.run_date)
+        months = [shift_years(last, -1 if m > last.month else 0).replace(month=m) for m in range(1, 13)]
+        return affinity_table.backfill_affinity(run, sorted(months), path)
+
+
 def prepare_shoppers_and_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the run's dimensions and return the best available item per club and subcat.
 

@@ -231,6 +231,13 @@ def read_latest_snapshot(df: DataFrame, column: str, table_name: str, manifest:
     return df.join(chosen.distinct(), F.col(column) == F.col("_v"), "left_semi")
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of ``column`` that the table at ``path`` has partitions for; none if there is no table."""
+    place, system = _place(spark, path)
+    names = [each.getPath().getName() for each in system.listStatus(place)] if system.exists(place) else []
+    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+
+
 def publish_partition(df: DataFrame, path: str, column: str, value: str) -> DataFrame:
     """Write ``df`` as partition ``column = value`` of a table, keeping other partitions.
 
