@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ SLOTS = 1 << 20
 #: Odd multipliers that spread a four-byte gram over the slots, one for each hash.
 SPREAD = (0x9E3779B1, 0x85EBCA77)
 PIECE = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def text_grams(text: str) -> Iterator[np.ndarray]:
@@ -51,22 +49,29 @@ class LanguageFilters:
 
     The grams' bits of all languages are read at once: the AND of a gram's slots
     is the set of languages that contain it, but for false positives.
-    ``by_chance[l]`` is their rate.  Languages are in order of their documents.
+    ``by_chance[l]`` is their rate.  Languages are in order of their documents;
+    ``first_share`` is the first one's part of them all.
     """
 
     languages: list[str]
     slots: np.ndarray
     by_chance: np.ndarray
+    first_share: float = 0.0
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language whose filter holds most of the text's grams, and the share that it holds."""
-        if not text or not self.languages or not LETTER.search(text):
+        """The language whose filter holds most of the text's grams, and the share that it holds.
+
+        A text too short for a gram is taken for the most frequent language, with its share of the documents.
+        """
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         found, total = np.zeros(len(self.languages)), 0
         for grams in text_grams(text):
             first, second = gram_slots(grams)
             total += len(first)
             found += _bit_counts((word[first] & word[second] for word in self.slots), len(self.languages))
+        if not total:
+            return self.languages[0], self.first_share
         real = (found - total * self.by_chance) / np.maximum(1 - self.by_chance, 1e-9)
         best = int(np.argmax(real))
         return self.languages[best], float(np.clip(real[best] / total, 0, 1))
@@ -99,6 +104,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     sizes = by_language()
     languages = [*sizes]
+    first_share = max(sizes.values(), default=0) / max(1, sum(sizes.values()))
     large = {name: int((1 << 20) * sample_docs / n) for name, n in sizes.items() if n > sample_docs}
     if large:
         kept = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
@@ -125,7 +131,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
             for at in gram_slots(held["gram"].to_numpy(np.uint32)):
                 np.bitwise_or.at(word, at, part)
     fill = np.array(_bit_counts(slots, len(languages))) / SLOTS
-    return LanguageFilters(languages, slots, fill ** len(SPREAD))
+    return LanguageFilters(languages, slots, fill ** len(SPREAD), first_share)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:

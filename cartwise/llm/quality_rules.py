@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions.sizing import broadcast_if_small
 from cartwise.llm.common import SPACE, let, saved
 
+#: Hosts whose verdicts are sent to every task; more are joined by shuffling.
+SENT_HOSTS = 500_000
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -63,17 +66,20 @@ def measure_text(text: Column) -> Column:
 def host_verdicts(measured: DataFrame, host: str, max_failure_rate: float) -> DataFrame:
     """(host, host_failure_rate, host_rejected) from each document's ``base_failed``.
 
-    A host's failure rate is shrunk towards all hosts' by a beta prior whose
-    mean and variance are those of the hosts' rates, so a host with few
-    documents isn't judged by them alone.
+    A host's failure rate is shrunk towards that of all documents by a beta
+    prior.  Its variance is how much more the hosts' rates vary than chance makes
+    rates of so few documents vary; so a host with few documents isn't judged by
+    them alone.
     """
-    hosts = measured.where(F.col(host).isNotNull()).groupBy(host).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
-    rate = F.col("failed") / F.col("n")
-    over = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var")).first()
-    mean, var = over["mean"] or 0.0, over["var"] or 0.0
-    # Equal rates everywhere: a prior as strong as 1,000 documents.
-    strength = min(1000.0, max(1.0, mean * (1 - mean) / var - 1)) if var > 0 else 1000.0
+    hosts = saved(measured.where(F.col(host).isNotNull()).groupBy(host).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed")))
+    squares = F.sum(F.col("n").cast("double") * F.col("n")), F.sum(F.col("failed").cast("double") * F.col("failed") / F.col("n"))
+    count, n, failed, n_squares, failed_squares = hosts.agg(F.count(F.lit(1)), F.sum("n"), F.sum("failed"), *squares).first()
+    mean, spread = (failed / n, n - n_squares / n) if n else (0.0, 0.0)
+    chance = mean * (1 - mean)
+    var = (failed_squares - n * mean * mean - (count - 1) * chance) / spread if spread > 0 else 0.0
+    # Rates that vary no more than by chance: a prior as strong as 1,000 documents.
+    strength = min(1000.0, max(1.0, chance / var - 1)) if var > 0 else 1000.0
     shrunk = (F.col("failed") + F.lit(mean * strength)) / (F.col("n") + F.lit(strength))
     return hosts.select(host, shrunk.alias("host_failure_rate"), (shrunk > max_failure_rate).alias("host_rejected"))
 
@@ -93,5 +99,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     measured = saved(measured.withColumn("base_failed", failed))
-    judged = measured.join(host_verdicts(measured, host, max_failure_rate), host, "left")
+    # Sent to the documents, so that those of a large host stay spread over the tasks.
+    verdicts = broadcast_if_small(host_verdicts(measured, host, max_failure_rate), SENT_HOSTS)
+    judged = measured.join(verdicts, host, "left")
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False)))

@@ -100,12 +100,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | dict[str | None, float], s
     source, as many as there are.  A source's documents go into blocks of
     ``block_docs`` in the order of their key's hash, and the blocks into slots by
     :func:`block_order`.  After a source has run out, the others keep their
-    proportions.  Sources without a weight share ``other_weight``; by default
+    proportions.  Of a source's repeated weights the largest counts.  Sources without a weight share ``other_weight``; by default
     that of the lightest source.  Weights must be positive.
     """
     spark = docs.sparkSession
     if isinstance(weights, dict):
         weights = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+    weights = weights.groupBy("source").agg(F.max("weight").alias("weight"))
     # Small copies are sent to the documents, larger ones joined: Spark decides by their size.
     streams = saved(weights.orderBy("source").select(F.col("source").alias("_name"), F.col("weight").cast("double").alias("_weight"),
                                                      F.monotonically_increasing_id().alias("_stream")))

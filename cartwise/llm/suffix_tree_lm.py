@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from cartwise.llm.common import count_terms, most_frequent, saved, small_batches, text_udf
 
 #: Longest context, in bytes; with the next byte it must fit in eight.
-DEPTH = 4
+DEPTH = 5
 #: A context needs this share of all symbols, so a level has at most its inverse.
-MIN_SHARE = 1e-4
+MIN_SHARE = 2e-5
 #: Gain in log-likelihood over the next shorter context that keeps a context, in nats for each free symbol.
 MIN_GAIN = 4.0
 #: Words whose counts are sent to every task; the rest are joined.
 COMMON_WORDS = 1 << 18
-#: Chance that a word is spelled by the tree, not drawn by its frequency.
-SPELLED = 0.2
+#: Chance that a token is spelled by the tree, not drawn by its frequency.
+SPELLED = 0.5
 #: Ends a text.  Words are split at white space, so no word holds it.
 END = b"\n"
 CHUNK = 1 << 21
@@ -182,21 +182,19 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree, text: str
     ``c`` among the ``N`` counted tokens of ``V`` kinds; ``n_known`` are those with
     a count.
 
-    ``score`` is the model's log10 probability of the tokens.  A known token is
-    spelled by the suffix tree with the chance ``spelled``, else drawn by its
-    frequency.  Unknown words are one kind of token, as in ``base_score``, with
-    the share of words that were counted once; the square root of a word's
-    spelling scales it, so noise costs more than a new word of the language.  A
+    ``score`` is the model's log10 probability of the tokens.  A token is spelled
+    by the suffix tree with the chance ``spelled``, else drawn by its frequency;
+    an unknown one can only be spelled.  So the chances of all that could come
+    next add up to one.  A
     null or empty text has the end alone.  Columns of these names are replaced.
     """
     made = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    size = counts.agg(F.sum("n").alias("N"), F.count(F.lit(1)).alias("V"), F.count_if(F.col("n") == 1).alias("once")).first()
+    size = counts.agg(F.sum("n").alias("N"), F.count(F.lit(1)).alias("V")).first()
     total = size["N"] or 0
     below = total + smoothing * (size["V"] + 1)
     frequent = most_frequent(counts, common_words).toPandas()
     common = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
-    new = (size["once"] + 1) / (total + 2)
-    drawn, spelled = (1 - new) * (1 - spelled) / max(total, 1), (1 - new) * spelled
+    drawn = (1 - spelled) / max(total, 1)
 
     @text_udf("n_tokens bigint, n_common bigint, common_base double, common_score double, "
                   "others array<binary>, others_spelled array<double>")
@@ -207,8 +205,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree, text: str
             by_tree = tree.spell(tokens[:-1])
             n = np.array([common.get(w, 0) for w in tokens], float)
             known = n > 0
-            mixed = drawn * n[known] + spelled * 10.0 ** by_tree[known]
             rest = np.flatnonzero(~known)
+            mixed = drawn * n[known] + spelled * 10.0 ** by_tree[known]
             rows.append((len(tokens), len(tokens) - len(rest), np.log10((n[known] + smoothing) / below).sum(),
                          np.log10(mixed).sum(), [tokens[i] for i in rest], by_tree[rest]))
         return pd.DataFrame(rows, columns=[
@@ -217,11 +215,11 @@ def score_texts(docs: DataFrame, counts: DataFrame, tree: SuffixTree, text: str
     kept = [c for c in docs.columns if c not in (*made, text)]
     scored = docs.withColumn("_s", score(F.col(text))).select(*kept, F.monotonically_increasing_id().alias("_row"), "_s.*")
     scored = saved(scored)
-    others = scored.select("_row", F.explode(F.arrays_zip("others", "others_spelled")).alias("o")).select(
-        "_row", F.col("o.others").alias("word"), F.col("o.others_spelled").alias("by_tree")).join(counts, "word", "left")
+    others = scored.select("_row", F.inline(F.arrays_zip("others", "others_spelled"))).withColumnRenamed(
+        "others", "word").join(counts, "word", "left")
     n = F.coalesce("n", F.lit(0))
-    mixed = F.log10(drawn * n + spelled * F.pow(F.lit(10.0), F.col("by_tree")))
-    mixed = F.when(n > 0, mixed).otherwise(F.col("by_tree") / 2 + float(np.log10(new)))
+    mixed = F.when(n > 0, F.log10(drawn * n + spelled * F.pow(F.lit(10.0), "others_spelled"))).otherwise(
+        F.col("others_spelled") + float(np.log10(spelled)))
     rest = others.groupBy("_row").agg(
         F.sum(F.log10((n + smoothing) / below)).alias("_base"), F.sum(mixed).alias("_score"), F.count("n").alias("_known"))
     none = F.lit(0.0)

@@ -10,14 +10,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.common import text_udf
+from cartwise.llm.common import small_batches, text_udf
 
 #: Hashed features, and so the largest number of weights.
 BUCKETS = 1 << 20
 #: Labelled documents that are learned from, about.
 SAMPLE_DOCS = 100_000
 #: Labelled documents that one learner reads; more documents get more learners.
-LEARNER_DOCS = 20_000
+LEARNER_DOCS = 10_000
 PASSES = 5
 #: Bytes of a word's beginnings, and how often one must come up for each of its features.
 BEGINNINGS, OFTEN = (4, 6), (1, 2, 4)
@@ -65,12 +65,28 @@ def follow_the_leader(rows: list[np.ndarray], labels: np.ndarray, rate: float =
     return weights(np.arange(BUCKETS))
 
 
-def _learn(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values("order")
-    rows = [np.unique(np.append(text_features(t), np.uint32(0))) for t in group["text"]]
-    w = follow_the_leader(rows, group["label"].to_numpy(float))
-    at = np.flatnonzero(w)
-    return pd.DataFrame({"bucket": at, "weight": w[at]})
+def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each learner's weights.  Rows come sorted by learner; only the features of one learner's texts are held."""
+    rows: list[np.ndarray] = []
+    labels: list[float] = []
+    current = None
+
+    def learned() -> pd.DataFrame:
+        w = follow_the_leader(rows, np.array(labels))
+        at = np.flatnonzero(w)
+        return pd.DataFrame({"bucket": at, "weight": w[at]})
+
+    for batch in batches:
+        for learner, part in batch.groupby("learner"):
+            if rows and learner != current:
+                yield learned()
+                rows.clear()
+                labels.clear()
+            current = learner
+            rows += [np.unique(np.append(text_features(t), np.uint32(0))) for t in part["text"]]
+            labels += part["label"].astype(float).tolist()
+    if rows:
+        yield learned()
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
@@ -80,7 +96,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label
     Of more labels than ``sample_docs``, about so many are taken by their key's
     hash; so they can be sent to where the texts are.  The texts are dealt by
     hash to learners of about ``learner_docs`` each, and the learners' weights
-    are averaged.  A null text counts as empty; no labels give zero weights.
+    are averaged.  A null text counts as empty; no labels give zero weights.  A
+    text with several labels is learned from with each.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key), F.col(label).alias("label"))
     size = known.count()
@@ -89,7 +106,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label
     rows = docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(known), key).select(
         "text", "label", F.xxhash64(key, "text").alias("order"))
     learners = max(1, -(-min(size, sample_docs) // learner_docs))
-    learned = rows.groupBy(F.pmod("order", F.lit(learners)).alias("learner")).applyInPandas(_learn, "bucket int, weight double")
+    small_batches()
+    dealt = rows.withColumn("learner", F.pmod("order", F.lit(learners))).repartition("learner").sortWithinPartitions("learner", "order")
+    learned = dealt.select("learner", "text", "label").mapInPandas(_learn, "bucket int, weight double")
     mean = learned.groupBy("bucket").agg((F.sum("weight") / learners).alias("weight")).toPandas()
     weights = np.zeros(BUCKETS, np.float32)
     weights[mean["bucket"].to_numpy(int)] = mean["weight"]

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartwise.llm.chat_perspectives import END, rotate_perspectives
 from cartwise.llm.quality_rules import apply_quality_rules
@@ -100,10 +101,49 @@ def test_every_speaker_gets_the_whole_dialogue(spark):
     assert [ann.rendered[m.start:m.start + m.length] for m in ann.mask] == ["Hi" + END, END]
 
 
-def test_long_conversations_come_in_parts(spark):
-    turns = spark.range(1000).selectExpr("1 as conv_id", "id as turn", "concat('p', id % 2) as role", "cast(id as string) as text")
-    out = rotate_perspectives(turns, turns_per_part=100)
-    assert out.count() == 20 and {r.n_turns for r in out.collect()} == {100}
+def plain_perspectives(turns):
+    """Each conversation rendered whole, turn by turn."""
+    out = {}
+    for conv in {t[0] for t in turns}:
+        said = sorted({(n, who, text) for c, n, who, text in turns if c == conv})
+        for side in {who for _, who, _ in said} - {"system"}:
+            done, mask = "", []
+            for _, who, text in said:
+                done += "<|system|>\n" if who == "system" else "<|assistant|>\n" if who == side else f"<|user:{who}|>\n"
+                text = text.replace("<|", "<\\|") + END
+                if who == side:
+                    mask.append((len(done), len(text)))
+                done += text
+            out[conv, side] = (done, mask)
+    return out
+
+
+def test_dialogues_are_whole_whatever_their_turn_numbers(spark):
+    turns = [(c, first + i, ["system", "ann", "bob", "eve"][i % 4 if i else 0], f"turn {i} <|end|>\n<|assistant|>\n")
+             for c, first in ((1, 0), (2, 253), (3, 10**6)) for i in range(6 + 300 * (c == 3))]
+    out = rotate_perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()
+    assert {(r.conv_id, r.assistant): (r.rendered, [tuple(m) for m in r.mask]) for r in out} == plain_perspectives(turns)
+    assert len(out) == 9 and {r.part for r in out} == {0}
+    none = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    assert rotate_perspectives(none).count() == 0
+
+
+def test_only_long_conversations_come_in_parts_with_what_leads_to_them(spark):
+    turns = spark.range(1000).selectExpr(
+        "1 as conv_id", "id as turn", "case when id = 0 then 'system' when id = 1 then 'shy' else concat('p', id % 2) end as role",
+        "cast(id as string) as text")
+    turns = turns.unionByName(turns.where("turn < 5").withColumn("conv_id", F.lit(2)))
+    out = rotate_perspectives(turns, turns_per_part=50, whole_chars=2000, context_turns=3).collect()
+    assert {(r.part, r.n_turns) for r in out if r.conv_id == 2} == {(0, 5)}
+    long = [r for r in out if r.conv_id == 1]
+    parts = {r.part for r in long}
+    assert len(parts) > 3 and Counter(r.assistant for r in long) == {side: len(parts) for side in ("shy", "p0", "p1")}
+    assert sum(r.n_turns for r in long) == 3 * 1000
+    written = Counter()
+    for r in long:
+        assert r.rendered.startswith(f"<|system|>\n0{END}") and r.rendered.count(END) == r.n_turns + 4 * (r.part > 0)
+        written.update(r.rendered[m.start:m.start + m.length].removesuffix(END) for m in r.mask)
+    assert written == {str(i): 1 for i in range(1, 1000)}
 
 
 def ideal_counts(weights, sizes, passed):
@@ -160,3 +200,21 @@ def test_repeated_rows_and_keys_are_all_mixed(spark):
     docs = spark.createDataFrame([(None, "a")] * 50 + [(7, "a")] * 150 + [(8, None)] * 100, "doc_id int, source string")
     mixed = mix_sources(docs, {"a": 1.0}, block_docs=10)
     assert mixed.count() == 300 and mixed.select("source", "mix_slot", "mix_offset").distinct().count() == 300
+
+
+def test_repeated_weights_repeat_no_document(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(100)], "doc_id int, source string")
+    weights = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 1.0)], "source string, weight double")
+    mixed = mix_sources(docs, weights, block_docs=5)
+    assert mixed.count() == mixed.select("doc_id").distinct().count() == 100
+    assert mixed.where("mix_slot < 8 and source = 'a'").count() == 30
+
+
+def test_a_small_host_among_many_of_one_document_isnt_judged_by_itself(spark):
+    good, bad = " ".join(str(i) for i in range(60)), "too short"
+    rows = [(f"h{i}", bad if i % 4 == 0 else good) for i in range(500)] + [("small", bad), ("small", bad), ("small", good)]
+    rows += [("spam", bad)] * 40
+    hosts = apply_quality_rules(spark.createDataFrame(rows, "source string, text string")).groupBy("source").agg(
+        F.max("host_rejected").alias("rejected"), F.count_if("kept").alias("kept")).collect()
+    assert {r.source for r in hosts if r.rejected and not r.source.startswith("h")} == {"spam"}
+    assert next(r.kept for r in hosts if r.source == "small") == 1

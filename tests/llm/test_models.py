@@ -5,6 +5,7 @@ All texts and labels here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -117,7 +118,7 @@ def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, rng.randint(5, 80), STEMS[lang]), lang) for i, lang in enumerate([*STEMS] * 60)]
     filters = learn_languages(spark.createDataFrame(rows[:120] + [(900, None, "aa"), (901, "x", None)], "doc_id int, text string, lang string"))
-    odd = [(1000, None, "und"), (1001, "", "und"), (1002, "12 34 !?", "und")]
+    odd = [(1000, None, "und"), (1001, "", "und"), (1002, "12 34 !?", "und"), (1003, "½ ² Ⅷ", "und"), (1004, "a", filters.languages[0])]
     found = identify_language(spark.createDataFrame(rows[120:] + odd, "doc_id int, text string, lang string"), filters).collect()
     assert all(r.lang_pred == r.lang and 0 <= r.lang_score <= 1 for r in found)
     none = learn_languages(spark.createDataFrame([], "doc_id int, text string, lang string"))
@@ -175,6 +176,10 @@ def test_text_scores_match_plain_sums_and_prefer_the_language(spark):
         results.append([found[i].score for i in range(len(asked))])
     assert results[0] == pytest.approx(results[1]) and results[0] == pytest.approx(results[2])
     assert results[0][0] > results[0][1] and np.isfinite(results[0]).all()
+    # The chances of all short words that could come first, known and unknown, add up to at most one.
+    short = [bytes(p).decode("latin-1") for n in (1, 2) for p in itertools.product(range(33, 65), repeat=n)]
+    first = score_texts(spark.createDataFrame([(w,) for w in [*short, ""]], "text string"), counts, tree)
+    assert 0 < sum(10 ** r.score for r in first.collect()) < 1
     # In the tree, the chances of what follows any context sum to one.
     assert (10.0 ** tree.log10[1:]).sum(axis=1) == pytest.approx(1, abs=1e-3)
 
