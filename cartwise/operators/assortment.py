@@ -60,3 +60,18 @@ def best_available_item(ranks: DataFrame, available: DataFrame) -> DataFrame:
     return kept.groupBy("club", "subcat").agg(
         F.min_by("item", "rank").alias("item"), F.min("rank").alias("rank")
     )
+
+
+def assortment_gaps(wishes: DataFrame, best: DataFrame, ranks: DataFrame, stock: DataFrame, stock_ds: dt.date) -> DataFrame:
+    """Codes that shoppers of a club would be recommended but for which it has no item, and the item to restock.
+
+    ``wishes`` has a (club, subcat) row per shopper.  They are counted first, so
+    the joins see one row per club and code.  ``item`` is the club's best seller
+    of the code, with its stock there; all three are null if it never sold one.
+    """
+    wanted = wishes.where("club is not null").groupBy("club", "subcat").agg(F.count(F.lit(1)).alias("members"))
+    missing = wanted.join(best, ["club", "subcat"], "left_anti")
+    top = ranks.where("rank = 1").select("club", "subcat", "item")
+    held = stock.where(F.col("ds") == lit_date(stock_ds)).select("item", "club", "status", "on_hand").distinct()
+    return missing.join(top, ["club", "subcat"], "left").join(held, ["item", "club"], "left").select(
+        "club", "subcat", "members", "item", "status", "on_hand")

@@ -87,16 +87,22 @@ def diversify(recs: DataFrame, cap: int, length: int, order) -> DataFrame:
     return capped.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= length)
 
 
-def feed_rows(recs: DataFrame, catalog: DataFrame, weekday: DataFrame, cap: int, length: int,
-              grain: str, limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
-    """Flat ranked feed rows: catalog items only, diversified, details and weekday shares added."""
+def ranked_recs(recs: DataFrame, catalog: DataFrame, cap: int, length: int, grain: str,
+                limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
+    """The recommendations that make the feed, with their ranks: catalog items only, diversified."""
     if grain == "subcat":
         with_codes = known_items(split_codes(recs), catalog, False, limit)
         order = [F.col("score").desc(), F.col("subcat").asc(), F.col("item").asc()]
     else:
         with_codes = known_items(recs, catalog, True, limit)
         order = [F.col("score").desc(), F.col("item").asc()]
-    ranked = diversify(with_codes, cap, length, order)
+    return diversify(with_codes, cap, length, order)
+
+
+def feed_rows(recs: DataFrame, catalog: DataFrame, weekday: DataFrame, cap: int, length: int,
+              grain: str, limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
+    """Flat ranked feed rows: the feed's recommendations with details and weekday shares added."""
+    ranked = ranked_recs(recs, catalog, cap, length, grain, limit)
     return attach_weekday_profile(attach_details(ranked, catalog), weekday).select(*FEED_COLUMNS)
 
 
@@ -139,3 +145,49 @@ def active_member_scores(scores: DataFrame, active: DataFrame) -> DataFrame:
     a = active.select(F.col("member").alias("_m"), F.col("created").alias("_cr")).distinct()
     cond = (scores["member"] == a["_m"]) & scores["created"].eqNullSafe(a["_cr"])
     return scores.join(a, cond, "left_semi").select("member", "created", "subcat", "score").distinct()
+
+
+def purchase_habits(totals: DataFrame) -> DataFrame:
+    """Per shopper and code: the item bought on most days of the training window, ties to the smaller, and
+    whether the code was bought before it."""
+    recent = F.when(F.col("after_visits") > 0, F.struct(-F.col("after_visits"), "item"))
+    return totals.groupBy(*SHOPPER, "subcat").agg(
+        F.min_by("item", recent).alias("top_item"), F.max(F.col("before_visits") > 0).alias("lapsed"))
+
+
+def explain_recommendations(ranked: DataFrame, anchors: DataFrame, habits: DataFrame, catalog: DataFrame,
+                            limit: int = SIDE_TABLE_ROW_LIMIT) -> DataFrame:
+    """Each recommendation with the bought code and item behind it, and whether it is a reminder.
+
+    ``anchors`` names the code that gave each (shopper, subcat) its score.  Only
+    the feed's rows are looked up, so the scores are read but not fanned out.
+    """
+    rows = ranked.select(*SHOPPER, "rank", "item", "subcat")
+    rows = rows.join(anchors.select(*SHOPPER, "subcat", "anchor"), [*SHOPPER, "subcat"], "left")
+    rows = rows.join(habits.select(*SHOPPER, "subcat", "lapsed"), [*SHOPPER, "subcat"], "left")
+    bought = habits.select(*SHOPPER, F.col("subcat").alias("anchor"), F.col("top_item").alias("anchor_item"))
+    names = catalog.select(F.col("item").alias("anchor_item"), F.col("description").alias("anchor_description")).distinct()
+    named = rows.join(bought, [*SHOPPER, "anchor"], "left").join(broadcast_if_small(names, limit), "anchor_item", "left")
+    return named.select(*SHOPPER, "rank", "item", "subcat", "anchor", "anchor_item", "anchor_description",
+                        F.coalesce("lapsed", F.lit(False)).alias("reminder"))
+
+
+def feed_changes(today: DataFrame, yesterday: DataFrame) -> DataFrame:
+    """What a serving store must do to get from yesterday's feed to today's, one row per member whose list differs.
+
+    ``action`` is add, replace or remove; ``entered``, ``left`` and ``kept`` count
+    the items only in today's list, only in yesterday's, and in both.  A new
+    order alone is a replacement.
+    """
+    both = today.select("member", "rank", "item", F.lit(True).alias("new")).unionByName(
+        yesterday.select("member", "rank", "item", F.lit(False).alias("new")))
+    entry = F.struct("rank", "item")
+    lists = both.groupBy("member").agg(*[
+        F.transform(F.sort_array(F.collect_list(F.when(F.col("new") == new, entry))), lambda x: x["item"]).alias(name)
+        for name, new in (("now", True), ("was", False))])
+    action = F.when(F.size("was") == 0, "add").when(F.size("now") == 0, "remove").otherwise("replace")
+    return lists.where("now != was").select(
+        "member", action.alias("action"),
+        F.size(F.array_except("now", "was")).cast("bigint").alias("entered"),
+        F.size(F.array_except("was", "now")).cast("bigint").alias("left"),
+        F.size(F.array_intersect("now", "was")).cast("bigint").alias("kept"))

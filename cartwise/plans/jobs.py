@@ -21,13 +21,13 @@ from cartwise.config import RunConfig, month_start, shift_years
 from cartwise.functions.columns import decode_shopper_key, encode_shopper_key
 from cartwise.operators import baskets
 from cartwise.operators import scoring as sc
-from cartwise.operators.feeds import MEMBER_DOCUMENT, nest_cardholder_feed, nest_member_feed
+from cartwise.operators.feeds import MEMBER_DOCUMENT, feed_changes, nest_cardholder_feed, nest_member_feed
 from cartwise.operators.inspection import sample_members
-from cartwise.plans import affinity_table, backtest, daily
+from cartwise.plans import affinity_table, backtest, daily, purchase_model
 from cartwise.sources import files
 from cartwise.sources.tables import table_path
 from cartwise.streaming import sales_streams as streams
-from cartwise.plans.run import BusinessLists, ScoringRun
+from cartwise.plans.run import BusinessLists, ExplainedRun, ScoringRun
 
 # The membership used by the spot-check jobs unless another is given.
 SPOT_CHECK_MEMBER = 70000000001
@@ -124,11 +124,17 @@ approx_score_quartiles = _stage("approx_score_quartiles")
 shortlist = _stage("shortlist")
 assign_club_item = _stage("assign_club_item")
 expand_club_items = _stage("expand_club_items")
+club_assortment_gaps = _stage("club_assortment_gaps")
 member_feed_rows = _stage("member_feed_rows")
 cardholder_feed_rows = _stage("cardholder_feed_rows")
 item_feed_rows = _stage("item_feed_rows")
 
 
+def explain_member_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each recommendation is in the membership feed: the bought code and item behind it, and whether it is a reminder."""
+    return ExplainedRun(spark, data_dir).explain_member_feed
+
+
 def member_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested JSON-ready document per membership: its ordered top-30 recommendations."""
     return nest_member_feed(_run(spark, data_dir).member_feed_rows)
@@ -201,6 +207,27 @@ def export_flat_feed(spark: SparkSession, data_dir: str, out_path: str | None =
     return files.read_delimited_output(spark, path, schema)
 
 
+def publish_feed_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish what changed in the membership feed since the day before, and return one row per changed member.
+
+    Both days' feeds stay in the table ``feed``, a partition each.  Beside it,
+    ``documents`` holds the whole new document of every added or replaced
+    member, and ``removed`` the numbers of those that left.
+    """
+    base = out_dir or files.job_dir(spark, "publish_feed_changes", data_dir)
+    cfg, published = RunConfig(), []
+    for day in (cfg.run_date, cfg.as_of):
+        with _run(spark, data_dir, replace(cfg, run_date=day)) as run:
+            published.append(files.publish_partition(run.member_feed_rows, f"{base}/feed", "run_date", day.isoformat()))
+    today, yesterday = published
+    files.replace_output(feed_changes(today, yesterday), f"{base}/changes")
+    changes = spark.read.parquet(f"{base}/changes")
+    renewed = today.join(changes.where("action != 'remove'"), "member", "left_semi")
+    files.write_json_feed(nest_member_feed(renewed), f"{base}/documents")
+    files.replace_output(changes.where("action = 'remove'").select(F.col("member").cast("string")), f"{base}/removed", "text")
+    return changes
+
+
 def publish_item_affinity_partition(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write membership item deciles as this run's partition of the affinity table."""
     path = table or files.job_dir(spark, "item_affinity", data_dir)
@@ -321,6 +348,19 @@ def backtest_scoring_methods(spark: SparkSession, data_dir: str, run_date: dt.da
     return backtest.compare_methods(run, last)
 
 
+def predict_new_purchases(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """How likely each membership is to newly buy each scored code in the month from ``run_date``, and whether it did.
+
+    The chances are learned from the month before; no sale from ``run_date`` on plays a part in them.
+    """
+    eve = run_date - dt.timedelta(days=1)
+    cfg = RunConfig(run_date=run_date, catalog_ds=eve, similarity_ds=eve)
+    last = run_date.replace(day=calendar.monthrange(run_date.year, run_date.month)[1])
+    with ScoringRun(spark, data_dir, replace(cfg, run_date=month_start(eve))) as earlier:
+        model = purchase_model.learn(earlier, eve)
+    return purchase_model.predict(ScoringRun(spark, data_dir, cfg), model, last)
+
+
 # Streaming ------------------------------------------------------------------
 
 def _stream_paths(data_dir: str):

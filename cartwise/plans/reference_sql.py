@@ -555,6 +555,38 @@ SELECT s.*, c.category, c.subcategory, c.description, c.shelf_number, c.product_
 FROM item_member_scores s JOIN item_catalog c ON s.item = c.item
 """)
 
+EXPLAIN_MEMBER_FEED = """
+SELECT f.member, f.card, f.created, f.rank, f.item, a.subcat, s.anchor, p.after[1].item AS anchor_item,
+       c.description AS anchor_description, coalesce(len(l.before) > 0, false) AS reminder
+FROM member_feed_rows f
+JOIN assign_club_item a ON a.member = f.member AND a.card = f.card AND a.created = f.created AND a.item = f.item
+  AND a.score = f.score AND TRY_CAST(substr(a.subcat, 1, 2) AS INTEGER) = f.category
+  AND TRY_CAST(substr(a.subcat, 3, 2) AS INTEGER) = f.subcategory
+LEFT JOIN subcat_member_scores s ON s.member = f.member AND s.card = f.card AND s.created = f.created AND s.subcat = a.subcat
+LEFT JOIN preference_lists p ON p.member = f.member AND p.card = f.card AND p.created = f.created AND p.subcat = s.anchor
+LEFT JOIN preference_lists l ON l.member = f.member AND l.card = f.card AND l.created = f.created AND l.subcat = a.subcat
+LEFT JOIN item_catalog c ON c.item = p.after[1].item
+"""
+
+CLUB_ASSORTMENT_GAPS = """
+SELECT w.club, w.subcat, w.members, r.item, k.status, k.on_hand
+FROM (
+  SELECT d.home_club AS club, s.subcat, count(*) AS members
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY member, card, created ORDER BY score DESC, subcat) AS place FROM (
+      SELECT *, row_number() OVER (PARTITION BY member, card, created, substr(subcat, 1, 2) ORDER BY score DESC, subcat) AS nth
+      FROM adjusted_subcat_member_scores
+    ) WHERE nth <= 3
+  ) s JOIN member_directory d ON s.member = d.member AND s.card = d.card AND s.created = d.created
+  WHERE s.place <= 30 AND d.home_club IS NOT NULL
+  GROUP BY d.home_club, s.subcat
+) w
+LEFT JOIN rank_club_items r ON r.club = w.club AND r.subcat = w.subcat AND r.rank = 1
+LEFT JOIN (SELECT DISTINCT item, club, status, on_hand FROM club_stock WHERE ds = DATE '2026-06-30') k
+  ON k.item = r.item AND k.club = w.club
+WHERE NOT EXISTS (SELECT 1 FROM best_available_item b WHERE b.club = w.club AND b.subcat = w.subcat)
+"""
+
 BREADTH = """
 SELECT a.member, a.card, a.created, t.category, count(DISTINCT a.item) AS items
 FROM {affinity} a JOIN item_taxonomy t ON a.item = t.item
@@ -735,6 +767,10 @@ STAGES: dict[str, tuple[str, tuple[str, ...]]] = {
     "expand_club_items": (EXPAND_CLUB_ITEMS, ("adjusted_subcat_member_scores", "member_directory",
                                               "rank_club_items", "club_availability")),
     "member_feed_rows": (MEMBER_FEED_ROWS, ("assign_club_item", "item_catalog", "weekday_profile")),
+    "explain_member_feed": (EXPLAIN_MEMBER_FEED, ("member_feed_rows", "assign_club_item", "subcat_member_scores",
+                                                  "preference_lists", "item_catalog")),
+    "club_assortment_gaps": (CLUB_ASSORTMENT_GAPS, ("adjusted_subcat_member_scores", "member_directory", "rank_club_items",
+                                                    "best_available_item")),
     "cardholder_feed_rows": (CARDHOLDER_FEED_ROWS, ("cardholder_assigned", "item_catalog", "weekday_profile")),
     "category_breadth": (CATEGORY_BREADTH, ("member_item_affinity", "item_taxonomy")),
     "cardholder_category_breadth": (CARDHOLDER_CATEGORY_BREADTH, ("cardholder_item_affinity", "item_taxonomy")),

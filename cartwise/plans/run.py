@@ -500,6 +500,23 @@ class ScoringRun:
         return feeds.feed_rows(self.assign_club_item, self.item_catalog, self.weekday_profile,
                                self.cfg.per_category_cap, self.cfg.feed_length, "subcat", self.cfg.broadcast_row_limit)
 
+    @cached_property
+    def explain_member_feed(self) -> DataFrame:
+        ranked = feeds.ranked_recs(self.assign_club_item, self.item_catalog, self.cfg.per_category_cap,
+                                   self.cfg.feed_length, "subcat", self.cfg.broadcast_row_limit)
+        return feeds.explain_recommendations(ranked, self.subcat_member_scores, self.keep(feeds.purchase_habits(self.purchase_totals)),
+                                             self.item_catalog, self.cfg.broadcast_row_limit)
+
+    @cached_property
+    def club_assortment_gaps(self) -> DataFrame:
+        """What the feeds would hold if every club had everything, less what it has."""
+        scored = self.adjusted_subcat_member_scores.withColumn("category", code_prefix(F.col("subcat")))
+        wishes = feeds.diversify(scored, self.cfg.per_category_cap, self.cfg.feed_length,
+                                 [F.col("score").desc(), F.col("subcat").asc()])
+        clubs = self.member_directory.select(*SHOPPER, F.col("home_club").alias("club"))
+        return asm.assortment_gaps(wishes.join(clubs, list(SHOPPER)), self.best_available_item, self.rank_club_items,
+                                   self.t.club_stock, self.cfg.stock_ds)
+
     @cached_property
     def cardholder_feed_rows(self) -> DataFrame:
         assigned = feeds.assign_club_item(self.shortlist, self.card_directory, self.best_available_item,
@@ -538,3 +555,15 @@ class ScoringRun:
 
     def sample_member_preferences(self, members: DataFrame) -> DataFrame:
         return insp.sample_members(self.preference_lists, members)
+
+
+class ExplainedRun(ScoringRun):
+    """A run that keeps the code behind each score, so that scores and reasons come from one fan-out."""
+
+    @cached_property
+    def subcat_member_scores(self) -> DataFrame:
+        return self.keep(self._subcat_scores(self.member_subcat_deciles, self.cfg.member_threshold))
+
+    @cached_property
+    def member_scores_for_adjustment(self) -> DataFrame:
+        return self.subcat_member_scores
