@@ -14,8 +14,10 @@ from cartwise.llm.small_world import SmallWorld
 
 #: Vectors in one graph.
 SHARD_VECTORS = 20_000
-#: First beam of a search, the vectors of an audit, and the share of their links that must be found.
-BEAM, AUDITED, RECALL = 32, 64, 0.99
+#: First beam of a search, and the vectors of an audit.
+BEAM, AUDITED = 32, 64
+#: The share of their links, and of this many nearest neighbours, that must be found.
+LINK_RECALL, NEAR_RECALL, NEIGHBOURS = 0.99, 0.9, 5
 #: Graphs navigate in single precision; what comes this near is verified in double.
 SLACK = 1e-4
 
@@ -33,26 +35,46 @@ def _build(shard: pd.DataFrame) -> pd.DataFrame:
     return shard[["label", "size", "shard", "shards"]].head(1).assign(graph=held)
 
 
-def _audited_search(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, least: float) -> list[np.ndarray]:
-    """For each query, the graph's vectors that link with it.  The beam doubles until an audit passes.
+def _audited_search(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float) -> list[np.ndarray]:
+    """For each query, the graph's vectors that link with it, itself (at ``own``, else -1) left out.
 
-    The audit compares some of the queries with every vector of the graph.
+    An audit compares some of the queries with every vector of the graph: their
+    links, and their nearest neighbours however far these are, must be found.
+    The beam doubles until it passes.  Once it would hold an eighth of the
+    graph, all queries are compared with every vector instead.
     """
     near, width = queries.astype(np.float32), BEAM
     audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    truth = [np.flatnonzero(exact @ queries[i] >= least) for i in audited]
 
-    def search(i: int) -> np.ndarray:
-        found = graph.within(near[i], least - SLACK, width)
-        return found[exact[found] @ queries[i] >= least]
-
-    def recall() -> float:
-        found = sum(len(np.intersect1d(search(i), t)) for i, t in zip(audited, truth))
-        return found / max(1, sum(map(len, truth)))
-
-    while width < len(exact) and any(map(len, truth)) and recall() < RECALL:
+    def search(i: int, reach: float) -> np.ndarray:
+        found = graph.within(near[i], reach - SLACK, width)
+        return found[(exact[found] @ queries[i] >= reach) & (found != own[i])]
+
+    truth = []
+    for i in audited:
+        cosines = exact @ queries[i]
+        others = np.delete(cosines, own[i]) if own[i] >= 0 else cosines
+        reaches = [(least, LINK_RECALL)]
+        if len(others):
+            reaches.append((np.sort(others)[-NEIGHBOURS:][0], NEAR_RECALL))
+        truth += [(i, reach, share, np.setdiff1d(np.flatnonzero(cosines >= reach), own[i])) for reach, share in reaches]
+
+    def passes() -> bool:
+        for kind in (LINK_RECALL, NEAR_RECALL):
+            asked = [(len(np.intersect1d(search(i, reach), t)), len(t)) for i, reach, share, t in truth if share == kind]
+            if sum(f for f, _ in asked) < kind * sum(n for _, n in asked):
+                return False
+        return True
+
+    while 8 * width < len(exact):
+        if passes():
+            return [search(i, least) for i in range(len(queries))]
         width *= 2
-    return [search(i) for i in range(len(queries))]
+    links = []
+    for at in range(0, len(queries), 256):
+        close = queries[at:at + 256] @ exact.T >= least
+        links += [np.setdiff1d(np.flatnonzero(row), me) for row, me in zip(close, own[at:at + 256])]
+    return links
 
 
 def _forest(pairs: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
@@ -84,11 +106,11 @@ def _search(least: float):
     def search(key: tuple, graphs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         graph, exact, ids, copies = cloudpickle.loads(graphs["graph"].iloc[0])
         others, weight = queries["id"].to_numpy(), queries["copies"].to_numpy()
-        found = _audited_search(graph, exact, _unit(queries["vector"]), least)
         own_shard = key[-1] == key[-2]  # both ends of a pair are queries there; else count the other end here
+        own = np.searchsorted(ids, others) if own_shard else np.full(len(others), -1)
+        found = _audited_search(graph, exact, _unit(queries["vector"]), own, least)
         n, back = np.zeros(len(others), np.int64), np.zeros(len(ids), np.int64)
         for i, at in enumerate(found):
-            at = found[i] = at[ids[at] != others[i]]
             n[i] = copies[at].sum()
             back[at] += 0 if own_shard else weight[i]
         ends = _forest([(int(a), ids[at]) for a, at in zip(others, found)])

@@ -23,7 +23,7 @@ from cartwise.llm.source_mixing import mix_sources, source_weights
 from cartwise.llm.suffix_tree_lm import context_counts, grow_tree, score_texts, word_counts
 from cartwise.llm.token_alignment import ByteTokens, PieceTokens, align_tokens, link_counts, rate_links
 from cartwise.llm.toxicity import learn_toxicity, score_toxicity
-from cartwise.llm.url_filter import filter_urls
+from cartwise.llm.url_filter import filter_urls, repeated_addresses
 
 #: (host, path, verdict) of the sites that crawled pages are taken from or kept out by.
 SITE_RULES = [
@@ -35,10 +35,15 @@ SITE_RULES = [
 
 
 def filtered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict under the site rules: (page_id, host, path, rule, verdict)."""
+    """Every page's verdict: (page_id, host, path, rule, verdict, listed).
+
+    The site rules come first.  Of other pages at one address, under several
+    URLs, only the first is allowed.
+    """
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return filter_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+    found = filter_urls(pages, rules, listed=saved(repeated_addresses(pages)))
+    return found.select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwise.llm.chat_perspectives import END, rotate_perspectives
 from cartwise.llm.quality_rules import apply_quality_rules
 from cartwise.llm.source_mixing import block_order, flattened_weights, in_mixed_order, mix_sources, source_weights
-from cartwise.llm.url_filter import filter_urls
+from cartwise.llm.url_filter import filter_urls, repeated_addresses, url_address
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 URLS = [
@@ -54,6 +54,36 @@ def test_url_rules_with_many_rules_and_with_none(spark):
     assert filter_urls(pages.limit(0), rules).count() == 0
 
 
+ADDRESSES = {
+    "http://www.Site.example:80/a/?utm_source=feed#top": "site.example/a", "https://u:p@site.example.:443/a": "site.example/a",
+    "http://site.example/a?b=2&a=1&gclid=x": "site.example/a?a=1&b=2", "ftp://site.example/a/?a=1&&b=2": "site.example/a?a=1&b=2",
+    "http://site.example": "site.example", "http://site.example/A": "site.example/A", "http://:80/": None, "://": None,
+    "site.example/a": None, "": None, None: None,
+}
+
+
+def test_listed_addresses_are_blocked_unless_a_rule_decides(spark):
+    urls = [*ADDRESSES, "http://site.example/a", "http://example.net/en/1", "http://example.net/en/1/", "http://example.net/en/1/"]
+    pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id int, url string, listed string")
+    made = dict(pages.select("url", url_address(F.col("url"))).collect())
+    assert {u: made[u] for u in ADDRESSES} == ADDRESSES
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    repeated = repeated_addresses(pages)
+    assert {tuple(r) for r in repeated.collect()} == {("site.example/a", 0), ("site.example/a?a=1&b=2", 2), ("example.net/en/1", 12)}
+    found = {r.page_id: (r.listed, r.verdict) for r in filter_urls(pages, rules, listed=repeated).collect()}
+    blocked, ruled = {1, 3, 11}, {13, 14}
+    assert found == {i: (i in blocked | ruled, "block" if i in blocked else "allow") for i in range(len(urls))}
+    assert {r.listed for r in filter_urls(pages, rules, listed=repeated.limit(0)).collect()} == {False}
+
+
+def test_a_list_longer_than_the_pages(spark):
+    listed = spark.range(50_000).select(F.concat(F.lit("s"), "id", F.lit(".example/x")).alias("address"), F.lit(None).cast("int").alias("spared"))
+    pages = spark.range(49_900, 50_300).select(F.col("id").alias("page_id"), F.concat(F.lit("https://S"), "id", F.lit(".example/x/")).alias("url"))
+    found = filter_urls(pages, spark.createDataFrame([], "host string, path string, verdict string"), listed=listed)
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == set(range(49_900, 50_000))
+    assert found.count() == 400
+
+
 TEXTS = [
     None, "", " \n\t ", "one", "a b c", "a b c a b c", "a b c d a b c", "x x x x x x", "the same line\nthe same line\n\nother\n \nthe same line",
     "é ü # $ % & | < > *", "non breaking space stays", "w " * 3000, " ".join(str(i) for i in range(200)),

@@ -109,6 +109,17 @@ def test_embedding_links_match_all_pairs(spark):
     assert link_embeddings(table.limit(0)).count() == 0
 
 
+def test_rare_links_among_full_shards(spark):
+    rng = np.random.default_rng(9)
+    far = rng.normal(size=(3000, 24))
+    far[2900:] = far[:100] + rng.normal(size=(100, 24)) * 0.05  # the only links
+    table = spark.createDataFrame([(i, [float(x) for x in v], 0) for i, v in enumerate(far)], "vec_id bigint, embedding array<double>, label int")
+    unit = far / np.linalg.norm(far, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in link_embeddings(table, shard_vectors=1000).collect()}
+    assert links.sum() == 200 and found == dict(enumerate(links))
+
+
 # Learned models ------------------------------------------------------------------
 
 STEMS = {"aa": ["ka", "ro", "mi", "tul"], "bb": ["schö", "pfe", "ung", "ber"], "cc": ["ción", "ñe", "lla", "dor"]}
