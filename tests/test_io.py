@@ -40,6 +40,19 @@ def test_ingest_delimited_quarantines_bad_lines(spark, scratch):
     assert sorted(r.value for r in spark.read.text(quarantine).collect()) == sorted(bad)
 
 
+@pytest.mark.parametrize("sep", [files.CTRL_A, "|", "\\", "ab"])
+def test_delimited_lines_are_split_once(spark, sep):
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("text", T.StringType()),
+                           T.StructField("day", T.DateType())])
+    # Made-up lines for the test; the third lacks a field and the fourth has letters for a number.
+    fields = [("1", " x ", "2026-06-01"), ("", "", ""), ("2", "y"), ("z", "y", "")]
+    parsed = files.parse_delimited(spark.createDataFrame([(sep.join(f),) for f in fields], "value string"), schema, sep)
+    good = parsed.where("_ok").select("n", "text", "day")
+    assert sorted(map(tuple, good.collect()), key=str) == [(1, " x ", dt.date(2026, 6, 1)), (None, None, None)]
+    for df in (good, parsed.where("not _ok").select("value")):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1
+
+
 def test_flat_feed_round_trip_keeps_null_dates(spark, scratch):
     schema = T.StructType([T.StructField("member", T.LongType()), T.StructField("created", T.DateType()),
                            T.StructField("subcat", T.StringType()), T.StructField("score", T.DoubleType())])
