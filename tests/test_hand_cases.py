@@ -146,6 +146,14 @@ def test_scoring_methods(spark, method, expected):
         assert got[k][0] == pytest.approx(score) and got[k][1] == anchor
 
 
+def test_tasks_fan_out_histories_of_a_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(sc, "HISTORY_ROWS_PER_TASK", 100)
+    deciles = spark.range(4000).selectExpr("id % 800 as member", "1 as card", "cast(null as date) as created",
+                                           "string(id div 800) as subcat", "0.5d as decile")
+    per_task = [r["count"] for r in sc.history(deciles, "subcat").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and len(per_task) >= 35 and max(per_task) <= 300
+
+
 def test_smoothed_means_let_rarely_bought_codes_count(spark):
     deciles, edges, factors, codes = _scoring_inputs(spark)
     out = sc.subcat_scores(deciles, edges, factors, 1e-12, method="weighted_mean", slice_code_set=codes, smooth=True)
