@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwise.plans.run import ScoringRun
+from cartwise.plans.run import RankingRun, ScoringRun
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,25 @@ def test_scores_do_not_depend_on_partitioning(spark, mid_dir):
     assert scores(3) == scores(13)
 
 
+def test_a_ranking_run_has_the_same_scores_without_anchors(spark, small_dir):
+    ranking, full = RankingRun(spark, small_dir), ScoringRun(spark, small_dir)
+    for method in ("subcat_member_scores", "score_max", "score_idf_max"):
+        scores = getattr(ranking, method)
+        assert "anchor" not in scores.columns
+        rounded = [df.select("member", "card", "created", "subcat", F.round("score", 12)).collect()
+                   for df in (scores, getattr(full, method))]
+        assert rounded[0] and sorted(rounded[0], key=str) == sorted(rounded[1], key=str)
+
+
+def test_weighted_means_do_not_depend_on_partitioning(spark, mid_dir):
+    run = ScoringRun(spark, mid_dir)
+    first = sorted(run.score_weighted_mean.collect(), key=str)
+    again = ScoringRun(spark, mid_dir)
+    again.member_subcat_deciles = run.member_subcat_deciles.repartition(13, "subcat")
+    assert first and first == sorted(again.score_weighted_mean.collect(), key=str)
+    assert "decimal" not in run.score_weighted_mean._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("stage", [
     "member_subcat_affinity", "subcat_member_scores", "adjusted_subcat_member_scores", "member_feed_rows",
     "cardholder_feed_rows", "item_member_scores", "preference_lists", "best_available_item",
