@@ -145,3 +145,15 @@ def test_top_candidates_per_anchor_keeps_ties(spark):
     assert got == [("A", "C"), ("A", "D"), ("B", "C")]
     # Two ties share rank 1, so the next value has rank 3 and k = 2 adds nothing.
     assert sc.top_candidates_per_anchor(c, 2).count() == 3
+
+
+def test_top_candidates_are_ranked_once_for_all_shoppers(spark):
+    hist = spark.createDataFrame([(1, 1, None, "A", 1.0), (1, 1, None, "B", 0.5), (2, 1, D(2020, 1, 1), "A", 1.0),
+                                  (2, 1, D(2020, 1, 1), "Z", 1.0), (3, 1, None, "A", 0.3)], f"{U}, anchor string, a double")
+    e = edges_of(spark, [("A", "C", 0.5), ("A", "D", 0.5), ("A", "E", 0.1), ("B", "C", 0.2), ("B", "A", 0.4)])
+    for k in (1, 2, 3):
+        each = sc.top_candidates_per_anchor(sc.expand_candidates(hist, e), k).drop("a", "s")
+        got = sc.top_candidates(hist, e, k)
+        assert got.columns == each.columns and sorted(got.collect(), key=str) == sorted(each.collect(), key=str)
+    windows = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert windows and not any("member" in line for line in windows)
