@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.config import RunConfig
+from cartwise.functions import sizing
 from cartwise.operators import assortment as asm
 from cartwise.operators import scoring as sc
 from cartwise.operators import shoppers as shop
 from cartwise.operators import similarity as sim
+from cartwise.sources.tables import read_table
 
 CFG = RunConfig()
 D = dt.date
@@ -157,3 +159,20 @@ def test_top_candidates_are_ranked_once_for_all_shoppers(spark):
         assert got.columns == each.columns and sorted(got.collect(), key=str) == sorted(each.collect(), key=str)
     windows = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
     assert windows and not any("member" in line for line in windows)
+
+
+def test_shuffles_get_partitions_by_the_size_of_the_table(spark, small_dir, monkeypatch):
+    start = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_PARTITION", 1000)
+    before = {key: spark.conf.get(key, None) for key in (start, size)}
+    try:
+        table = read_table(spark, small_dir, "store_sales")
+        sizing.partition_by_size(table)
+        first = int(spark.conf.get(start))
+        assert first > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        sizing.partition_by_size(table.limit(1))
+        assert int(spark.conf.get(start)) == first
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
