@@ -1,9 +1,12 @@
 """Laws the pipelines must keep on real tables, and the shape of their physical plans."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cartwise.operators import feeds
 from cartwise.plans.run import RankingRun, ScoringRun
 
 
@@ -90,6 +93,20 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(run, stage):
         assert below.startswith("HashAggregate(keys=[]") and "partial_" in below, below
 
 
+def test_documents_are_nested_where_the_feed_rows_are(run):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    for rows, nest in ((run.member_feed_rows, feeds.nest_member_feed), (run.cardholder_feed_rows, feeds.nest_cardholder_feed)):
+        assert shuffles(nest(rows)) == shuffles(rows)
+
+
+def test_a_shortlist_moves_to_the_feed_without_another_shuffle(run):
+    assigned = feeds.assign_club_item(run.shortlist, run.card_directory, run.best_available_item)
+    plan = assigned._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(member#\w+, card#\w+, created#\w+, \d", plan)
+
+
 def test_sales_scan_pushes_filters_and_prunes_columns(run):
     plan = run.training_sales_subcat._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "store_sales" in line]
