@@ -9,13 +9,15 @@ raised.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import feeds
+from cartwise.operators import feeds, sales
+from cartwise.operators import preferences as prefs
+from cartwise.operators import shoppers as shop
 from cartwise.plans.run import ScoringRun
 from cartwise.sources import files
 
@@ -38,6 +40,23 @@ def side_inputs(run: ScoringRun, base: str) -> None:
     write_missing(run, base, {name: lambda name=name: getattr(run, name) for name in names})
 
 
+def share_visits(runs: Sequence[ScoringRun]) -> None:
+    """Let runs of neighbouring days, alike but for their run date, take their visits from one pass over the sales.
+
+    A visit has its day, so each run reads those of its own windows.  The first
+    run keeps the visits; close it last.
+    """
+    first, days = runs[0], [run.cfg for run in runs]
+    lines = sales.training_sales_subcat(first.reclassify_sales, min(day.train_start for day in days),
+                                        max(day.as_of for day in days))
+    visits = first.keep(shop.distinct_visits(lines, "subcat"))
+    reminders = first.keep(prefs.card_day_visits(sales.reminder_sales(
+        first.unify_sales, first.taxonomy_side, *[window for day in days for window in day.reminder_windows])))
+    for run, day in zip(runs, days):
+        run.subcat_visits = visits.where(sales.in_window(day.train_start, day.as_of))
+        run.reminder_visits = reminders.where(sales.in_any_window(day.reminder_windows))
+
+
 DIMENSIONS = ("item_catalog", "club_availability", "member_directory", "card_directory", "rank_club_items",
               "preference_lists", "best_available_item")
 

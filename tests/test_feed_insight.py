@@ -3,12 +3,14 @@
 import math
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 
 from cartwise.config import RunConfig
-from cartwise.operators import feeds
-from cartwise.plans import jobs
+from cartwise.operators import feeds, shoppers
+from cartwise.plans import daily, jobs
+from cartwise.plans.run import ScoringRun
 
 FEED = "member bigint, rank int, item bigint"
 
@@ -44,6 +46,24 @@ def test_published_changes_lead_from_yesterdays_feed_to_todays(spark, odd_dir):
     assert store == today
 
 
+def test_two_days_read_the_sales_once_and_see_their_own_visits(spark, small_dir, monkeypatch):
+    passes, visits = [], shoppers.distinct_visits
+    monkeypatch.setattr(shoppers, "distinct_visits", lambda *args: passes.append(1) or visits(*args))
+    cfg = RunConfig()
+    days = [cfg, replace(cfg, run_date=cfg.as_of)]
+    with ScoringRun(spark, small_dir, days[0]) as last, ScoringRun(spark, small_dir, days[1]) as before:
+        daily.share_visits([last, before])
+        for run, day in zip((last, before), days):
+            with ScoringRun(spark, small_dir, day) as alone:
+                for name in ("subcat_visits", "reminder_visits"):
+                    own, shared = (getattr(each, name) for each in (alone, run))
+                    assert own.count() == shared.count() > 0
+                    assert own.exceptAll(shared).count() == 0
+    passes.clear()
+    jobs.publish_feed_changes(spark, small_dir, tempfile.mkdtemp(prefix="cartwise-changes-"))
+    assert len(passes) == 1
+
+
 @pytest.fixture(scope="module")
 def foreseen(spark, mid_dir):
     return jobs.predict_new_purchases(spark, mid_dir).toPandas()
